@@ -1,0 +1,20 @@
+import pytest
+
+from tests.oracle import assert_frames_match, run_sql
+from walletlake.plans import fx, volume
+
+CASES = [
+    (fx.fx_observed_rates, fx.FX_OBSERVED_RATES_SQL, ["hour", "currency"]),
+    (fx.fx_filled_rates, fx.FX_FILLED_RATES_SQL, ["hour", "currency"]),
+    (volume.volume_hourly_arg, volume.VOLUME_HOURLY_ARG_SQL, ["hour", "type"]),
+    (volume.volume_hourly_bra, volume.VOLUME_HOURLY_BRA_SQL, ["hour", "type"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, keys, scale, sf001, odd):
+    source = sf001 if scale == "sf0.01" else odd
+    actual = job(spark, source).toPandas()
+    expected = run_sql(sql, source)
+    assert_frames_match(actual, expected, keys)
