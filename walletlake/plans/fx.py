@@ -10,6 +10,7 @@ from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
 from walletlake.functions.timefn import hour_of
 from walletlake.operators.timeseries import fill_forward_on_spine
+from walletlake.sources.sheets import monthly_rates, official_daily
 from walletlake.sources.tables import Tables
 
 RATE_COLUMNS = ["hour", "currency", "rate_sale", "rate_purchase"]
@@ -181,3 +182,39 @@ marked AS (
 SELECT m.hour, m.currency, o.rate_sale, o.rate_purchase
 FROM marked m JOIN observed o ON o.currency = m.currency AND o.hour = m.source_hour
 """
+
+
+def fx_monthly_sheet_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly market/invoice rate sheet as typed rows."""
+    return monthly_rates(Tables(spark, source_dir).fx_sheet_rows)
+
+
+def fx_official_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The official selling rate for every calendar day."""
+    return official_daily(Tables(spark, source_dir).fx_sheet_rows)
+
+
+FX_MONTHLY_SHEET_CLEAN_SQL = """
+WITH r AS (
+    SELECT row_no, date_trunc('month', try_strptime(trim(fecha), '%Y-%m-%d'))::DATE AS month,
+           CASE WHEN trim(ccl) IN ('N/A', '') THEN NULL ELSE TRY_CAST(trim(ccl) AS DECIMAL(36,8)) END AS ccl,
+           CASE WHEN trim(tc_factura) IN ('N/A', '') THEN NULL
+                ELSE TRY_CAST(trim(tc_factura) AS DECIMAL(36,8)) END AS tc_factura
+    FROM fx_sheet_rows WHERE sheet = 'monthly')
+SELECT month, arg_max(ccl, row_no) AS ccl, arg_max(tc_factura, row_no) AS tc_factura
+FROM r WHERE month IS NOT NULL GROUP BY month
+"""
+
+FX_OFFICIAL_DAILY_SQL = """
+WITH r AS (
+    SELECT row_no, try_strptime(trim(fecha), '%d/%m/%Y')::DATE AS day,
+           TRY_CAST(replace(replace(trim(billete_venta), '.', ''), ',', '.') AS DECIMAL(36,8)) AS sell,
+           TRY_CAST(replace(replace(trim(billete_compra), '.', ''), ',', '.') AS DECIMAL(36,8)) AS buy
+    FROM fx_sheet_rows WHERE sheet = 'official'),
+v AS (SELECT day, arg_max(sell, row_no) AS sell, arg_max(buy, row_no) AS buy
+      FROM r WHERE day IS NOT NULL AND sell IS NOT NULL GROUP BY day),
+cal AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM v),
+m AS (SELECT cal.day, max(v.day) AS src FROM cal JOIN v ON v.day <= cal.day GROUP BY cal.day)
+SELECT m.day, round(v.sell, 2)::DECIMAL(36,2) AS rate, round(v.buy, 2)::DECIMAL(36,2) AS buy_rate
+FROM m JOIN v ON v.day = m.src
+"""
