@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
 from walletlake.functions.timefn import hour_of
+from walletlake.operators.quality import check_duplicates, check_newer, check_nulls
 from walletlake.operators.timeseries import fill_forward_on_spine
+from walletlake.session import new_run_folder
+from walletlake.sinks.writers import new_keys, read_or_none, sink_checked_publish
 from walletlake.sources.sheets import monthly_rates, official_daily
 from walletlake.sources.tables import Tables
 
@@ -218,3 +221,28 @@ m AS (SELECT cal.day, max(v.day) AS src FROM cal JOIN v ON v.day <= cal.day GROU
 SELECT m.day, round(v.sell, 2)::DECIMAL(36,2) AS rate, round(v.buy, 2)::DECIMAL(36,2) AS buy_rate
 FROM m JOIN v ON v.day = m.src
 """
+
+
+def publish_new_hours(rates: DataFrame, target: str, staging: str) -> DataFrame:
+    """Append the hours the published rates table lacks, only if the batch passes its checks.
+
+    Checks on the staged batch: no repeated (hour, currency), no NULL sale
+    rate, and the batch ends after the published table.  Returns the rows
+    appended (none when a check failed; the table is then unchanged).
+    """
+    spark = rates.sparkSession
+    batch = new_keys(rates, read_or_none(spark, target), ["hour", "currency"])
+    checks = [
+        lambda b, _t: check_duplicates(b, ["hour", "currency"], "duplicate_hours"),
+        lambda b, _t: check_nulls(b, ["rate_sale"], "null_rates"),
+        lambda b, t: check_newer(b, t, "hour", "newer_hours"),
+    ]
+    appended, _results = sink_checked_publish(batch, target, staging, checks)
+    return appended.select(*RATE_COLUMNS)
+
+
+def checked_rates_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish gap-filled rates into a fresh rates table through the checked append."""
+    folder = new_run_folder(spark, "checked_rates_publish")
+    return publish_new_hours(fx_filled_rates(spark, source_dir), f"{folder}/rates",
+                             f"{folder}/staging")
