@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.functions.timefn import local_time, week_of
+from walletlake.functions.money import as_double
+from walletlake.functions.timefn import hour_of, local_time, month_of, week_of
+from walletlake.operators.ledger import is_done
 from walletlake.sources.tables import Tables
 
 INSTALL = "install"
@@ -72,3 +74,172 @@ def acquisition_sources(events: DataFrame) -> DataFrame:
 
 def user_acquisition_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return acquisition_sources(Tables(spark, source_dir).attribution_events)
+
+
+# Paid retargeting networks, in tie-break order, and the sources that are
+# referral programmes rather than paid media.
+RETARGETING_NETWORKS = ("retarget_alpha_int", "retarget_beta_int")
+REFERRAL_SOURCES = ("referral_app",)
+# Campaign names containing this marker are retargeting campaigns.
+RETARGETING_CAMPAIGN_MARKER = "retarget"
+
+
+def _user_id() -> Column:
+    return F.col("customer_user_id").try_cast("long")
+
+
+def _first_per_user(df: DataFrame, order: str, columns: list[str]) -> DataFrame:
+    best = df.groupBy("user_id", "week").agg(
+        F.min_by(F.struct(*columns), F.struct(order, *columns)).alias("_r"))
+    return best.select("user_id", "week", *[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def _spread(users: DataFrame, spend: DataFrame, channel: str) -> DataFrame:
+    """Each channel-week's spend divided evenly over its distinct users."""
+    counts = users.groupBy("week", channel).agg(F.count_distinct("user_id").alias("_users"))
+    weekly = spend.groupBy("week", channel).agg(F.sum("spend").alias("_spend"))
+    return (users.join(counts, ["week", channel], "inner").join(weekly, ["week", channel], "inner")
+            .withColumn("cost", F.col("_spend") / F.col("_users")).drop("_users", "_spend"))
+
+
+def signup_cost(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """Media cost per signed-up user, by install week and install channel.
+
+    A user's channel is the source of the install event on the sign-up
+    device; organic users cost 0, referral users are not media users, and
+    paid channels without spend that week drop out.
+    """
+    signups = (events.where(F.col("event_name") == SIGNUP)
+               .select("appsflyer_id", _user_id().alias("user_id"),
+                       F.col("event_time").alias("signup_time"),
+                       week_of(local_time("install_time")).alias("week"))
+               .where(F.col("user_id").isNotNull())
+               .join(install_sources(events), "appsflyer_id", "inner")
+               .withColumn("source", source_name(F.col("raw_source")))
+               .where(~F.col("source").isin(*REFERRAL_SOURCES)))
+    users = _first_per_user(signups, "signup_time", ["source", "signup_time"])
+    paid = _spread(users.where(F.col("source") != ORGANIC), spend, "source")
+    organic = users.where(F.col("source") == ORGANIC).withColumn("cost", F.lit(0.0))
+    return paid.unionByName(organic).select("week", "user_id", "source", "signup_time", "cost")
+
+
+def _network(raw: Column) -> Column:
+    out = F.lit(None).cast("string")
+    for net in reversed(RETARGETING_NETWORKS):
+        out = F.when(raw == net, F.lit(net)).otherwise(out)
+    return out
+
+
+def retargeting_cost(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """Retargeting spend per re-engaged user, by sign-up week and network.
+
+    A user counts when the install was not from a retargeting network but
+    the sign-up, or a KYC approval in the same week, was.  The sign-up
+    stage wins over KYC, and the first listed network wins ties.
+    """
+    installs = install_sources(events).withColumn("install_net", _network(F.col("raw_source")))
+    signup = (events.where(F.col("event_name") == SIGNUP)
+              .select("appsflyer_id", _user_id().alias("user_id"),
+                      week_of(local_time("event_time")).alias("week"),
+                      _network(raw_source()).alias("signup_net")))
+    kyc = (events.where(F.col("event_name").isin(*KYC_EVENTS))
+           .select("appsflyer_id", week_of(local_time("event_time")).alias("week"),
+                   _network(raw_source()).alias("kyc_net"))
+           .where(F.col("kyc_net").isNotNull())
+           .groupBy("appsflyer_id", "week")
+           .agg(F.min_by("kyc_net", F.array_position(
+               F.array(*[F.lit(n) for n in RETARGETING_NETWORKS]), F.col("kyc_net"))).alias("kyc_net")))
+    joined = (signup.where(F.col("user_id").isNotNull())
+              .join(installs.select("appsflyer_id", "install_net"), "appsflyer_id", "left")
+              .join(kyc, ["appsflyer_id", "week"], "left")
+              .where(F.col("install_net").isNull()
+                     & (F.col("signup_net").isNotNull() | F.col("kyc_net").isNotNull())))
+    staged = joined.select(
+        "user_id", "week", F.coalesce("signup_net", "kyc_net").alias("network"),
+        F.when(F.col("signup_net").isNotNull(), F.lit("signup")).otherwise(F.lit("kyc"))
+        .alias("stage"))
+    users = _first_per_user(staged, "stage", ["network", "stage"])
+    return _spread(users, spend.withColumnRenamed("source", "network"), "network").select(
+        "week", "user_id", "network", "stage", "cost")
+
+
+def kyc_cost(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """Media cost per KYC approval outside retargeting campaigns, by KYC week.
+
+    The channel is the source of the device's sign-up; a KYC without a
+    sign-up drops out unless its own source is the hidden Facebook source.
+    """
+    campaign = F.coalesce(F.lower("campaign"), F.lit(""))
+    kyc = (events.where(F.col("event_name").isin(*KYC_EVENTS)
+                        & ~campaign.contains(RETARGETING_CAMPAIGN_MARKER))
+           .select("appsflyer_id", _user_id().alias("kyc_user"),
+                   F.to_date(local_time("event_time")).alias("kyc_date"),
+                   week_of(local_time("event_time")).alias("week"),
+                   raw_source().alias("kyc_source")))
+    signup = (events.where(F.col("event_name") == SIGNUP)
+              .groupBy("appsflyer_id")
+              .agg(F.min_by(F.struct(_user_id().alias("user_id"), raw_source().alias("src")),
+                            "event_time").alias("s")))
+    joined = kyc.join(signup, "appsflyer_id", "left").select(
+        F.coalesce("s.user_id", "kyc_user").alias("user_id"), "week", "kyc_date",
+        F.when(F.col("s.user_id").isNotNull(), source_name(F.col("s.src")))
+        .when(F.col("kyc_source") == HIDDEN_SOURCE, F.lit(HIDDEN_SOURCE_NAME)).alias("source"))
+    users = _first_per_user(joined.where(F.col("source").isNotNull() & F.col("user_id").isNotNull()),
+                            "kyc_date", ["source", "kyc_date"])
+    paid = _spread(users.where(F.col("source") != ORGANIC), spend, "source")
+    organic = users.where(F.col("source") == ORGANIC).withColumn("cost", F.lit(0.0))
+    return paid.unionByName(organic).select("week", "user_id", "source", "kyc_date", "cost")
+
+
+def gift_values(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+    """USD value of each user's sign-up gifts (done gift credits at the hourly sale rate)."""
+    gifts = (ledger.where(is_done() & (F.col("transaction_type") == "REWARD_ACQUISITION_GIFT")
+                          & (F.col("operation_type") == "CREDIT"))
+             .withColumn("hour", hour_of("createdat"))
+             .join(rates, ["hour", "currency"], "inner"))
+    return gifts.groupBy("user_id").agg(
+        F.sum(as_double("amount") * F.col("rate_sale")).alias("gift_usd"))
+
+
+def cost_per_user(signup: DataFrame, kyc: DataFrame, retargeting: DataFrame,
+                  gifts: DataFrame) -> DataFrame:
+    """Media, retargeting and gift cost per user at the sign-up and KYC stages.
+
+    The gift counts at both stages; the stages are full-joined on user.
+    """
+    re_by_stage = retargeting.groupBy("user_id").agg(
+        F.sum(F.when(F.col("stage") == "signup", F.col("cost"))).alias("re_signup"),
+        F.sum(F.when(F.col("stage") == "kyc", F.col("cost"))).alias("re_kyc"))
+    s = signup.groupBy("user_id").agg(F.sum("cost").alias("signup_media"))
+    k = kyc.groupBy("user_id").agg(F.sum("cost").alias("kyc_media"))
+    users = s.join(k, "user_id", "full").join(re_by_stage, "user_id", "left").join(
+        gifts, "user_id", "left")
+    zero = F.lit(0.0)
+    sm, km = F.coalesce("signup_media", zero), F.coalesce("kyc_media", zero)
+    sr, kr = F.coalesce("re_signup", zero), F.coalesce("re_kyc", zero)
+    g = F.coalesce("gift_usd", zero)
+    return users.select(
+        "user_id", sm.alias("signup_media"), sr.alias("signup_retargeting"), g.alias("signup_gift"),
+        (sm + sr + g).alias("signup_total"), km.alias("kyc_media"), kr.alias("kyc_retargeting"),
+        g.alias("kyc_gift"), (km + kr + g).alias("kyc_total"))
+
+
+def monthly_source_cost(events: DataFrame, users: DataFrame, monthly_cost: DataFrame,
+                        gifts: DataFrame, first_month: str = "2022-03-01") -> DataFrame:
+    """Monthly media cost per KYC'd user, by source and user-creation month.
+
+    ``monthly_cost`` has (month, source, cost).  Gift value is the sum of
+    the users' gift values.
+    """
+    sources = acquisition_sources(events).where(F.col("kyc_time").isNotNull())
+    created = users.select(F.col("id").alias("user_id"), month_of("createdat").alias("month"))
+    kyc_users = (sources.join(created, "user_id", "inner")
+                 .where(F.col("month") >= F.lit(first_month).cast("date"))
+                 .join(gifts, "user_id", "left"))
+    per = kyc_users.groupBy("month", "source").agg(
+        F.count_distinct("user_id").alias("kyc_users"),
+        F.sum(F.coalesce("gift_usd", F.lit(0.0))).alias("gift_usd"))
+    cost = monthly_cost.groupBy("month", "source").agg(F.sum("cost").alias("media_cost"))
+    return (per.join(cost, ["month", "source"], "left")
+            .select("month", "source", "kyc_users", "media_cost",
+                    (F.col("media_cost") / F.col("kyc_users")).alias("cost_per_kyc"), "gift_usd"))
