@@ -3,9 +3,10 @@ missing wallets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.timefn import local_time
 from walletlake.session import ensure_checkpoint_dir
 from walletlake.sources.tables import Tables
 
@@ -102,3 +103,137 @@ def account_batches(spark: SparkSession, source_dir: str, size: int = 50000,
                     mode: str = "round_robin") -> DataFrame:
     accounts = Tables(spark, source_dir).user_accounts.select("id")
     return assign_batches(accounts, "id", size, mode).select("id", "batch")
+
+
+def under_sale_limits(accounts: DataFrame, levels: DataFrame, sales: DataFrame,
+                      locked: DataFrame | None, as_of, peso: str = "MONEY") -> DataFrame:
+    """Disabled accounts whose peso sales are now below both sale limits.
+
+    Month-to-date and year-to-date sales are the peso income of the
+    account's crypto sales up to ``as_of``; ``locked`` (account_id, locked)
+    adds amounts held in open contracts.  Missing sums count as 0, and an
+    account exactly at a limit is not returned.
+    """
+    as_of_ts = F.lit(str(as_of)).cast("timestamp_ntz")
+    month_start = F.trunc(F.to_date(as_of_ts), "month").cast("timestamp_ntz")
+    year_start = F.trunc(F.to_date(as_of_ts), "year").cast("timestamp_ntz")
+    peso_sales = sales.where((F.col("destination_currency") == peso)
+                             & (F.col("created_at") >= year_start)
+                             & (F.col("created_at") <= as_of_ts))
+    sums = peso_sales.groupBy("account_id").agg(
+        F.sum(F.when(F.col("created_at") >= month_start, F.col("income_amount"))).alias("month_sales"),
+        F.sum("income_amount").alias("year_sales"))
+    disabled = accounts.where(F.col("state") == "DISABLED").select(
+        F.col("id").alias("account_id"), "owner_id", "level_id")
+    out = (disabled.join(levels, "level_id", "inner").join(sums, "account_id", "left"))
+    if locked is not None:
+        out = out.join(locked, "account_id", "left")
+    else:
+        out = out.withColumn("locked", F.lit(None).cast("decimal(36,8)"))
+    zero = F.lit(0).cast("decimal(36,8)")
+    locked_col = F.coalesce("locked", zero)
+    month = locked_col + F.coalesce("month_sales", zero)
+    year = locked_col + F.coalesce("year_sales", zero)
+    return (out.where((month < F.col("monthly_limit")) & (year < F.col("yearly_limit")))
+            .select("account_id", "owner_id", "level_id", month.alias("month_total"),
+                    year.alias("year_total"), "monthly_limit", "yearly_limit"))
+
+
+RETRY_ACTIONS = {"FILLED": "complete", "PENDING_ROLLBACK": "roll_back",
+                 "PENDING_CANCELLATION": "cancel"}
+
+
+def stuck(contracts: DataFrame, as_of, lookback_days: int = 3) -> DataFrame:
+    """Unfinished contracts touched since midnight ``lookback_days`` ago, with their retry action.
+
+    A contract must be at least one minute boundary old (so 00:00:59 is
+    old enough at 00:01:01).
+    """
+    as_of_ts = F.lit(str(as_of)).cast("timestamp_ntz")
+    since = F.date_sub(F.to_date(as_of_ts), lookback_days).cast("timestamp_ntz")
+    action = None
+    for state, act in RETRY_ACTIONS.items():
+        cond = F.col("state") == state
+        action = F.when(cond, F.lit(act)) if action is None else action.when(cond, F.lit(act))
+    touched = F.greatest("created_at", F.coalesce("updated_at", "created_at"))
+    minutes_old = F.timestamp_diff(
+        "MINUTE", F.date_trunc("minute", F.col("created_at")).cast("timestamp_ntz"),
+        F.date_trunc("minute", as_of_ts).cast("timestamp_ntz"))
+    return (contracts.where(F.col("state").isin(*RETRY_ACTIONS) & (touched >= since)
+                            & (minutes_old >= 1) & (F.col("created_at") <= as_of_ts))
+            .withColumn("action", action))
+
+
+def uuid_from(*cols) -> Column:
+    """A UUID-shaped id from the md5 of a natural key, so reruns give the same id."""
+    h = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in cols]))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def subscriptions_to_create(wallets: DataFrame, funds: DataFrame,
+                            subscriptions: DataFrame) -> DataFrame:
+    """Interest subscriptions missing for funded wallets, with counts per asset.
+
+    A wallet needs one when its balance is positive, a fund of its asset
+    pays a positive APY, and it has no subscription to that fund.  The new
+    subscription is disabled only when the user already has subscriptions
+    and all of them are disabled.
+    """
+    live_funds = funds.where(F.col("apy") > 0).select(F.col("id").alias("fund_id"),
+                                                      F.col("currency").alias("assettypeid"))
+    candidates = (wallets.where(F.col("balance") > 0)
+                  .join(live_funds, "assettypeid", "inner")
+                  .select(F.col("id").alias("wallet_id"), F.col("userid").alias("user_id"),
+                          F.col("assettypeid").alias("asset"), "fund_id"))
+    have = subscriptions.select("wallet_id", F.col("interest_fund_id").alias("fund_id"))
+    missing = candidates.join(have, ["wallet_id", "fund_id"], "left_anti")
+    per_user = (subscriptions.groupBy("user_id")
+                .agg(F.bool_and(~F.col("enabled")).alias("all_disabled")))
+    counts = missing.groupBy("asset").agg(F.count(F.lit(1)).alias("missing_for_asset"))
+    return (missing.join(per_user, "user_id", "left").join(counts, "asset", "inner")
+            .select(uuid_from("wallet_id", "fund_id").alias("subscription_id"), "wallet_id",
+                    "user_id", "asset", "fund_id",
+                    (~F.coalesce("all_disabled", F.lit(False))).alias("enabled"),
+                    "missing_for_asset"))
+
+
+def payloads(df: DataFrame, key: Column, action: str, fields: dict[str, Column]) -> DataFrame:
+    """(key, action, payload): one request per row, its fields serialised as JSON."""
+    body = F.struct(*[c.alias(name) for name, c in fields.items()])
+    return df.select(key.alias("key"), F.lit(action).alias("action"),
+                     F.to_json(body).alias("payload"))
+
+
+def outbox(actions: DataFrame, results: DataFrame | None = None, batch_size: int = 1000) -> DataFrame:
+    """Request payloads as rows: (key, action, payload JSON, batch, failed).
+
+    ``actions`` has ``key``, ``action`` and ``payload`` (see ``payloads``).
+    Batches are contiguous runs of ``batch_size`` keys; ``failed`` is true
+    for keys whose call is listed as failed in ``results`` (key, ok) and
+    NULL before any call was made.
+    """
+    rows = actions.select("key", "action", "payload")
+    batched = assign_batches(rows, "key", batch_size, "contiguous")
+    if results is None:
+        return batched.withColumn("failed", F.lit(None).cast("boolean"))
+    outcome = results.groupBy("key").agg(F.bool_or(~F.col("ok")).alias("failed"))
+    return batched.join(outcome, "key", "left")
+
+
+def delivery_times(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pair each person's n-th card request with their n-th delivery; delay in days.
+
+    ``requests`` has (person, request_id, requested_at); ``deliveries``
+    (person, delivered_at, activated).  Both sides are numbered per person
+    in time order (ties broken by a stable key) and equi-joined on
+    (person, n), so each person's rows stay in one small group.
+    """
+    by_req = Window.partitionBy("person").orderBy("requested_at", "request_id")
+    by_del = Window.partitionBy("person").orderBy("delivered_at")
+    r = requests.withColumn("n", F.row_number().over(by_req))
+    d = deliveries.withColumn("n", F.row_number().over(by_del))
+    return (r.join(d, ["person", "n"], "inner")
+            .select("person", "request_id", "requested_at", "delivered_at", "activated",
+                    F.datediff(F.to_date("delivered_at"), F.to_date(local_time("requested_at")))
+                    .alias("delay_days")))
