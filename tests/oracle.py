@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 RAW_TABLES = ("app_users", "user_accounts", "activities", "crypto_purchases", "crypto_sales",
@@ -28,14 +30,20 @@ def run_sql(sql: str, source_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime().replace(tzinfo=None)
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        return tuple(value.tolist() if hasattr(value, "tolist") else value)
+    if isinstance(value, np.ndarray):
+        return tuple(value.tolist())
+    if isinstance(value, (list, tuple)):
+        return tuple(value)
+    if isinstance(value, np.generic):
+        return value.item()
     return value
 
 

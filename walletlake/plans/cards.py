@@ -193,3 +193,133 @@ def net_daily(settlements: DataFrame, peso_code=cfg.CARD_PESO_CODE,
 
 def card_settlement_net_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return net_daily(settlement_records(Tables(spark, source_dir).card_feed_lines))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+# DuckDB shows a BLOB's non-ASCII and quote bytes as \xNN escapes; mapping
+# each back to its character gives the Latin-1 text with offsets intact.
+def _latin1_text_sql(column: str = "raw") -> str:
+    expr = f"CAST({column} AS VARCHAR)"
+    for b in [*range(0x01, 0x20), 0x22, 0x27, 0x7F, *range(0x80, 0x100), 0x5C]:
+        expr = f"replace({expr}, '\\x{b:02X}', chr({b}))"
+    return expr
+
+
+def _field(start: int, stop: int) -> str:
+    piece = f"substr(t, {start + 1}, {stop - start})"
+    return f"CASE WHEN trim({piece}) = '' THEN NULL ELSE {piece} END"
+
+
+def _amount(start: int, stop: int, scale: int) -> str:
+    digits = f"ltrim(trim(substr(t, {start + 1}, {stop - start})), '0')"
+    return (f"CAST(TRY_CAST(nullif({digits}, '') AS DECIMAL(38,0)) * "
+            f"CAST(1 AS DECIMAL(38,{scale})) / {10 ** scale} AS DECIMAL(38,{scale}))")
+
+
+def _detail_lines_sql(feed: str) -> str:
+    return f"""
+    SELECT file_name, line_no, t FROM (
+        SELECT l.file_name, l.line_no, l.line_id, {_latin1_text_sql()} AS t,
+               max(l.line_no) OVER (PARTITION BY l.file_name) AS last_line,
+               row_number() OVER (PARTITION BY l.file_name, l.line_no ORDER BY l.line_id) AS k
+        FROM card_feed_lines l WHERE l.feed = '{feed}')
+    WHERE line_no <> 0 AND line_no <> last_line AND k = 1"""
+
+
+SETTLEMENT_RECORDS_SQL = f"""
+SELECT file_name, line_no,
+       {_field(13, 17)} AS card_last4,
+       {_field(32, 42)} AS account_number,
+       replace({_field(50, 65)}, '''', '') AS merchant_code,
+       replace({_field(65, 87)}, '''', '') AS merchant_name,
+       strptime({_field(180, 194)}, '%Y%m%d%H%M%S') AS operation_time,
+       CAST(strptime({_field(194, 202)}, '%Y%m%d') AS DATE) AS presentation_date,
+       {_field(226, 231)} AS mcc,
+       {_field(231, 234)} AS currency_code,
+       {_amount(234, 248, 4)} AS amount,
+       {_amount(421, 434, 4)} AS issuer_fee,
+       {_field(434, 435)} AS issuer_fee_sign,
+       {_amount(453, 466, 4)} AS compensation_amount,
+       {_field(466, 467)} AS compensation_sign,
+       {_field(1069, 1119)} AS request_id
+FROM ({_detail_lines_sql('settlement')}) d
+"""
+
+AUTHORIZATION_RECORDS_SQL = f"""
+SELECT file_name, line_no,
+       {_field(1, 11)} AS account_number,
+       {_field(27, 31)} AS card_last4,
+       strptime({_field(37, 51)}, '%d%m%Y%H%M%S') AS processed_at,
+       {_amount(51, 75, 2)} AS amount,
+       {_field(75, 78)} AS currency_code,
+       {_field(115, 130)} AS merchant_code,
+       replace({_field(130, 170)}, '''', '') AS merchant_name,
+       {_field(170, 179)} AS status,
+       {_field(183, 263)} AS reject_reason,
+       {_field(274, 278)} AS mcc,
+       try_strptime({_field(612, 626)}, '%d%m%Y%H%M%S') AS status_time,
+       {_field(1200, 1250)} AS request_id
+FROM ({_detail_lines_sql('authorization')}) d
+"""
+
+CARD_FEED_FILE_AUDIT_SQL = f"""
+WITH l AS (
+    SELECT file_name, feed, line_no, line_id, substr({_latin1_text_sql()}, 1, 10) AS head
+    FROM card_feed_lines),
+f AS (
+    SELECT file_name, min(feed) AS feed, max(line_no) AS last_line,
+           count(DISTINCT line_no) AS n,
+           max(CASE WHEN line_no = 0 THEN 1 ELSE 0 END) AS has_header,
+           arg_min(head, line_id) FILTER (WHERE line_no = 0) AS header
+    FROM l GROUP BY file_name),
+tr AS (
+    SELECT file_name, head AS trailer FROM (
+        SELECT l.*, row_number() OVER (PARTITION BY file_name ORDER BY line_no DESC, line_id DESC) k
+        FROM l) WHERE k = 1)
+SELECT f.file_name, f.feed,
+       CAST(try_strptime(regexp_extract(f.file_name, '^[^_]*_([0-9]{{8}})', 1), '%Y%m%d') AS DATE)
+           AS file_date,
+       CAST(n - has_header - CASE WHEN last_line <> 0 THEN 1 ELSE 0 END AS BIGINT) AS detail_rows,
+       CASE WHEN regexp_matches(substr(trailer, 2, 9), '^[0-9]{{9}}$')
+            THEN CAST(substr(trailer, 2, 9) AS BIGINT) END AS trailer_count,
+       coalesce(has_header = 1 AND header LIKE '0%' AND trailer LIKE '9%', false) AS header_ok,
+       coalesce(CASE WHEN regexp_matches(substr(trailer, 2, 9), '^[0-9]{{9}}$')
+                THEN CAST(substr(trailer, 2, 9) AS BIGINT) END
+                = n - has_header - CASE WHEN last_line <> 0 THEN 1 ELSE 0 END, false) AS count_ok
+FROM f JOIN tr USING (file_name)
+"""
+
+SETTLEMENT_OWNER_LINK_SQL = f"""
+SELECT s.file_name, s.line_no, rtrim(s.request_id) AS request_id, r.card_account_id,
+       r.user_account_id, a.owner_id AS user_id
+FROM ({SETTLEMENT_RECORDS_SQL}) s
+JOIN card_requests r ON r.external_request_id = rtrim(s.request_id)
+JOIN user_accounts a ON a.id = r.user_account_id
+"""
+
+AUTHORIZATION_SETTLEMENT_MATCH_SQL = f"""
+WITH s AS (
+    SELECT nullif(trim(request_id), '') AS k, count(*) AS settlements,
+           CAST(sum(CASE WHEN compensation_sign = '-' THEN -amount ELSE amount END)
+                AS DECIMAL(38,4)) AS net_amount
+    FROM ({SETTLEMENT_RECORDS_SQL}) x WHERE nullif(trim(request_id), '') IS NOT NULL GROUP BY 1),
+a AS (SELECT *, nullif(trim(request_id), '') AS k FROM ({AUTHORIZATION_RECORDS_SQL}) y)
+SELECT a.file_name, a.line_no, a.request_id, coalesce(s.settlements, 0) AS settlements,
+       s.net_amount,
+       CASE WHEN coalesce(trim(a.status), '') <> 'APROBADA' THEN 'declined'
+            WHEN coalesce(s.settlements, 0) > 0 THEN 'settled' ELSE 'unsettled' END AS status
+FROM a LEFT JOIN s ON s.k = a.k
+"""
+
+CARD_SETTLEMENT_NET_DAILY_SQL = f"""
+SELECT presentation_date - INTERVAL 1 DAY AS business_day,
+       CAST(sum(CASE WHEN currency_code = '032' AND amount IS NOT NULL THEN
+                CASE WHEN compensation_sign = '-' THEN -amount ELSE amount END ELSE 0 END)
+            AS DECIMAL(38,4)) AS ars,
+       CAST(sum(CASE WHEN currency_code = '840' AND amount IS NOT NULL THEN
+                CASE WHEN compensation_sign = '-' THEN -amount ELSE amount END ELSE 0 END)
+            AS DECIMAL(38,4)) AS usd,
+       count(*) AS settlements
+FROM ({SETTLEMENT_RECORDS_SQL}) s WHERE presentation_date IS NOT NULL
+GROUP BY 1
+"""

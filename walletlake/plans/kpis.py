@@ -328,3 +328,97 @@ def report_product(spark: SparkSession, source_dir: str) -> DataFrame:
     ]
     return _report(growth(t.user_accounts, t.app_users, t.card_requests, country), parts,
                    "2022-01-01")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+_DONE_ARG = """
+    updated_by_id IS NULL AND user_id NOT IN (1001, 1002, 1003, 1004) AND state = 'DONE'
+    AND user_id IN (SELECT id FROM app_users WHERE operation_country = 'ARG')"""
+
+_GROUP_SQL = {
+    "trade_or_card": "transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP', 'CARD_PAYMENT')",
+    "any_trade": "transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP')",
+    "purchase": "transaction_type = 'CRYPTO_PURCHASE'",
+    "sale": "transaction_type = 'CRYPTO_SALE'",
+    "autoswap": "transaction_type = 'CRYPTO_SALE' AND visible = 0",
+    "swap": "transaction_type = 'CRYPTO_SWAP'",
+    "interest": "transaction_type = 'INTEREST_EARNING'",
+    "card": "transaction_type = 'CARD_PAYMENT'",
+}
+
+
+def _distinct_users_sql(groups) -> str:
+    return ",\n       ".join(
+        f"nullif(count(DISTINCT CASE WHEN {_GROUP_SQL[g]} THEN user_id END), 0) AS {g}"
+        for g in groups)
+
+
+KPI_GROWTH_SQL = """
+WITH acc AS (
+    SELECT owner_id, CAST(date_trunc('month', created_at) AS DATE) AS month FROM user_accounts
+    WHERE owner_id IN (SELECT id FROM app_users WHERE operation_country = 'ARG')),
+m AS (SELECT month, count(DISTINCT owner_id) AS new_users, count(*) AS n FROM acc GROUP BY month),
+c AS (SELECT month, count(DISTINCT card_account_id) AS new_card_accounts FROM (
+        SELECT card_account_id, CAST(date_trunc('month', min(created_at)) AS DATE) AS month
+        FROM card_requests GROUP BY card_account_id) GROUP BY month)
+SELECT m.month, m.new_users,
+       CAST(sum(m.n) OVER (ORDER BY m.month ROWS UNBOUNDED PRECEDING) AS BIGINT) AS cumulative_accounts,
+       c.new_card_accounts
+FROM m LEFT JOIN c USING (month)
+"""
+
+KPI_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('month', createdat) AS DATE) AS month,
+       {_distinct_users_sql(PRODUCT_GROUP_NAMES)}
+FROM activities WHERE {_DONE_ARG}
+GROUP BY 1
+"""
+
+KPI_FIRST_TIME_USERS_SQL = f"""
+SELECT month, count(*) AS first_time_users FROM (
+    SELECT user_id, CAST(date_trunc('month', min(createdat)) AS DATE) AS month FROM activities
+    WHERE {_DONE_ARG}
+      AND transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP', 'CARD_PAYMENT')
+    GROUP BY user_id)
+GROUP BY month
+"""
+
+KPI_ACTIVATION_30D_SQL = f"""
+WITH u AS (SELECT id, createdat AS user_created,
+                  CAST(date_trunc('month', createdat) AS DATE) AS cohort_month
+           FROM app_users WHERE operation_country = 'ARG'),
+used AS (
+    SELECT u.cohort_month, {_distinct_users_sql(ACTIVATION_GROUPS)}
+    FROM activities a JOIN u ON u.id = a.user_id
+    WHERE a.updated_by_id IS NULL AND a.state = 'DONE'
+      AND a.createdat <= u.user_created + INTERVAL 30 DAY
+    GROUP BY 1)
+SELECT m.cohort_month, {", ".join(ACTIVATION_GROUPS)}
+FROM (SELECT DISTINCT cohort_month FROM u) m LEFT JOIN used USING (cohort_month)
+"""
+
+KPI_PRODUCT_MIX_SQL = f"""
+WITH d AS (
+    SELECT a.*, a.createdat <= u.createdat + INTERVAL 30 DAY AS new
+    FROM activities a JOIN app_users u ON u.id = a.user_id
+    WHERE {_DONE_ARG}),
+p AS (
+    SELECT user_id, CAST(date_trunc('month', createdat) AS DATE) AS month,
+      bool_or(transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP')) AS t,
+      bool_or(transaction_type = 'CARD_PAYMENT') AS c,
+      bool_or(transaction_type = 'INTEREST_EARNING') AS i,
+      bool_or(transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP') AND new) AS nt,
+      bool_or(transaction_type = 'CARD_PAYMENT' AND new) AS nc,
+      bool_or(transaction_type = 'INTEREST_EARNING' AND new) AS ni
+    FROM d GROUP BY 1, 2)
+SELECT month,
+       count(*) FILTER (WHERE t AND NOT c) AS trade_only,
+       count(*) FILTER (WHERE c AND NOT t) AS card_only,
+       count(*) FILTER (WHERE t AND c) AS both,
+       count(*) FILTER (WHERE i AND NOT t AND NOT c) AS interest_only,
+       count(*) FILTER (WHERE nt AND NOT nc) AS new_trade_only,
+       count(*) FILTER (WHERE nc AND NOT nt) AS new_card_only,
+       count(*) FILTER (WHERE nt AND nc) AS new_both,
+       count(*) FILTER (WHERE ni AND NOT nt AND NOT nc) AS new_interest_only
+FROM p GROUP BY month
+"""

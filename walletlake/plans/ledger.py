@@ -48,3 +48,36 @@ def check_batch_newer(spark: SparkSession, source_dir: str, cut: str | dt.dateti
     batch = ledger.where(F.col(column) >= cut_col)
     target = ledger.where(F.col(column) < cut_col)
     return newer_than(batch, target, column)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+LEDGER_CURRENT_ROWS_SQL = """
+SELECT activity_id, transaction_id, user_id, account_id, transaction_type, operation_type, state,
+       currency, amount, visible, createdat
+FROM activities WHERE updated_by_id IS NULL
+QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY loaded_at DESC) = 1
+"""
+
+CHECK_LEDGER_DUPLICATES_SQL = """
+WITH k AS (SELECT activity_id, count(*) AS c FROM activities GROUP BY activity_id HAVING count(*) > 1),
+r AS (SELECT *, count(*) AS c FROM activities GROUP BY ALL HAVING count(*) > 1)
+SELECT (SELECT count(*) FROM k) AS key_groups,
+       (SELECT CAST(coalesce(sum(c), 0) AS BIGINT) FROM k) AS key_rows,
+       (SELECT count(*) FROM r) AS row_groups,
+       (SELECT count(*) FROM k) = 0 AS passed
+"""
+
+CHECK_REQUIRED_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM activities"
+    for c in LEDGER_REQUIRED)
+
+CHECK_BATCH_NEWER_SQL = """
+WITH span AS (SELECT min(createdat) AS lo, max(createdat) AS hi FROM activities),
+cut AS (SELECT lo + (hi - lo) / 2 AS c FROM span),
+b AS (SELECT max(createdat) AS m FROM activities, cut WHERE createdat >= c),
+t AS (SELECT max(createdat) AS m FROM activities, cut WHERE createdat < c)
+SELECT b.m AS batch_max, t.m AS target_max,
+       b.m IS NULL OR t.m IS NULL OR b.m > t.m AS passed
+FROM b, t
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.plans.cards import authorization_records, settlement_records
+from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, SETTLEMENT_RECORDS_SQL,
+                                    authorization_records, settlement_records)
 from walletlake.sources.tables import Tables
 
 # (canonical name, substrings of the lower-cased merchant name), in priority order.
@@ -103,3 +104,12 @@ def categorize(merchants: DataFrame, known: DataFrame | None = None) -> DataFram
 
 def merchant_categorize(spark: SparkSession, source_dir: str) -> DataFrame:
     return categorize(merchant_catalog(spark, source_dir))
+
+
+MERCHANT_CATALOG_SQL = f"""
+SELECT DISTINCT merchant_code AS code, rtrim(merchant_name) AS name, trim(mcc) AS mcc
+FROM (SELECT merchant_code, merchant_name, mcc FROM ({SETTLEMENT_RECORDS_SQL}) s
+      UNION ALL
+      SELECT merchant_code, merchant_name, mcc FROM ({AUTHORIZATION_RECORDS_SQL}) a) m
+WHERE mcc IS NOT NULL
+"""

@@ -201,3 +201,70 @@ def user_tiers(spark: SparkSession, source_dir: str, today: str | dt.date | None
     if today is None:
         today = t.activities.agg(F.date_add(F.to_date(F.max("createdat")), 1)).first()[0]
     return tiers(t.activities, t.crypto_purchases, t.wallets, t.price_quotes, today)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+USER_MONTH_SPINE_SQL = """
+WITH m AS (SELECT DISTINCT CAST(date_trunc('month', createdat) AS DATE) AS month FROM activities),
+f AS (SELECT user_id, CAST(date_trunc('month', min(createdat)) AS DATE) AS first
+      FROM activities GROUP BY user_id)
+SELECT f.user_id, m.month FROM f JOIN m ON m.month >= f.first
+"""
+
+USER_TIERS_SQL = """
+WITH today AS (SELECT CAST(max(createdat) AS DATE) + 1 AS d FROM activities),
+rows AS (
+    SELECT a.*, date_trunc('hour', a.createdat) AS hour FROM activities a, today
+    WHERE updated_by_id IS NULL AND user_id NOT IN (1001, 1002, 1003, 1004)
+      AND (state = 'DONE' OR (state = 'PENDING' AND transaction_type IN
+           ('VIRTUAL_WITHDRAWAL', 'WALLET_TO_BANK', 'WALLET_TO_EXTERNAL_WALLET')))
+      AND ((transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP')
+            AND operation_type = 'DEBIT') OR transaction_type IN ('CARD_PAYMENT', 'INTEREST_EARNING'))
+      AND date_trunc('hour', a.createdat) > CAST(today.d - INTERVAL 30 DAY AS TIMESTAMP)
+      AND date_trunc('hour', a.createdat) < CAST(today.d AS TIMESTAMP)),
+px AS (
+    SELECT date_trunc('hour', created_at) AS hour, purchase_currency AS currency,
+           CAST(avg(purchase_price_amount) AS DOUBLE) AS px
+    FROM crypto_purchases WHERE purchase_currency <> 'MONEY' GROUP BY 1, 2
+    UNION ALL
+    SELECT date_trunc('hour', created_at), 'MONEY',
+           avg(CASE WHEN usd_price_in_spending_fiat_currency <> 0
+                    THEN 1.0 / CAST(usd_price_in_spending_fiat_currency AS DOUBLE) END)
+    FROM crypto_purchases WHERE spending_money_currency = 'MONEY' GROUP BY 1),
+priced AS (SELECT r.*, CAST(r.amount AS DOUBLE) * px.px AS usd
+           FROM rows r JOIN px ON px.hour = r.hour AND px.currency = r.currency),
+vol AS (
+    SELECT user_id,
+      sum(CASE WHEN transaction_type = 'CRYPTO_PURCHASE' THEN usd ELSE 0 END) AS purchase_usd,
+      sum(CASE WHEN transaction_type = 'CRYPTO_SALE' THEN usd ELSE 0 END) AS sale_usd,
+      sum(CASE WHEN transaction_type = 'CRYPTO_SWAP' THEN usd ELSE 0 END) AS swap_usd,
+      sum(CASE WHEN transaction_type = 'CARD_PAYMENT' THEN usd ELSE 0 END) AS card_usd,
+      count(DISTINCT CASE WHEN transaction_type = 'CRYPTO_PURCHASE' THEN transaction_id END) AS purchase_count,
+      count(DISTINCT CASE WHEN transaction_type = 'CRYPTO_SALE' THEN transaction_id END) AS sale_count,
+      count(DISTINCT CASE WHEN transaction_type = 'CRYPTO_SWAP' THEN transaction_id END) AS swap_count,
+      count(DISTINCT CASE WHEN transaction_type = 'CARD_PAYMENT' THEN transaction_id END) AS card_count
+    FROM priced GROUP BY user_id),
+q AS (SELECT * FROM price_quotes
+      QUALIFY row_number() OVER (PARTITION BY base_currency, quote_currency ORDER BY updated_at DESC) = 1),
+bal AS (
+    SELECT w.userid AS user_id,
+           sum(CASE WHEN w.assettypeid = 'MONEY'
+                    THEN CAST(w.balance AS DOUBLE) / (SELECT max(CAST(buy_price AS DOUBLE)) FROM q
+                         WHERE base_currency = 'USD' AND quote_currency = 'MONEY')
+                    ELSE CAST(w.balance AS DOUBLE) * CAST(s.sell_price AS DOUBLE) END) AS balance_usd,
+           sum(CASE WHEN w.assettypeid IN ('USDT', 'DAI', 'USDC', 'BTC', 'ETH', 'ADA', 'SOL', 'DOT')
+                    THEN CASE WHEN w.assettypeid = 'MONEY' THEN NULL
+                              ELSE CAST(w.balance AS DOUBLE) * CAST(s.sell_price AS DOUBLE) END
+               END) AS earn_balance_usd
+    FROM wallets w LEFT JOIN q s ON s.base_currency = w.assettypeid AND s.quote_currency = 'USD'
+    GROUP BY w.userid)
+SELECT v.*, b.balance_usd, b.earn_balance_usd,
+       CAST(CASE WHEN earn_balance_usd >= 40000 OR swap_usd >= 100000 OR sale_usd + purchase_usd >= 60000 THEN 1
+                 WHEN earn_balance_usd >= 4000 OR swap_usd >= 20000 OR sale_usd + purchase_usd >= 6000 THEN 2
+                 WHEN (earn_balance_usd >= 1000 OR swap_usd >= 4000 OR sale_usd + purchase_usd >= 1500)
+                      AND card_usd >= 90 THEN 3
+                 ELSE 4 END AS INTEGER) AS tier,
+       (SELECT d FROM today) AS day
+FROM vol v JOIN bal b USING (user_id)
+WHERE b.balance_usd IS NOT NULL AND b.earn_balance_usd IS NOT NULL
+"""
