@@ -15,12 +15,13 @@ from walletlake.functions.money import as_double
 from walletlake.functions.timefn import day_of, month_of
 from walletlake.operators.ledger import is_current, is_done, relabel_autoswap
 from walletlake.operators.timeseries import fill_forward_on_spine
-from walletlake.plans.cards import authorization_records, net_daily, settlement_records
+from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_NET_DAILY_SQL,
+                                    authorization_records, net_daily, settlement_records)
 from walletlake.plans.fx import filled_rates, observed_rates
 from walletlake.plans.quotes import usd_prices
 from walletlake.plans.revenue import _interchange_from_tables
 from walletlake.plans.users import month_categories, month_flags
-from walletlake.plans.volume import daily_net_volume, hourly_volume
+from walletlake.plans.volume import VOLUME_DAILY_NET_SQL, daily_net_volume, hourly_volume
 from walletlake.sources.sheets import monthly_rates, official_daily
 from walletlake.sources.tables import Tables
 
@@ -422,3 +423,21 @@ SELECT month,
        count(*) FILTER (WHERE ni AND NOT nt AND NOT nc) AS new_interest_only
 FROM p GROUP BY month
 """
+
+KPI_VOLUME_MONTHLY_SQL = f"""
+WITH v AS (
+    SELECT CAST(date_trunc('month', day) AS DATE) AS month, type, sum(volume_usd) AS volume_usd,
+           CAST(sum(tx_count) AS BIGINT) AS tx_count
+    FROM ({VOLUME_DAILY_NET_SQL}) d GROUP BY 1, 2),
+s AS (
+    SELECT CAST(date_trunc('month', business_day) AS DATE) AS month,
+           CAST(sum(ars) AS DECIMAL(38,4)) AS settlement_ars,
+           CAST(sum(usd) AS DECIMAL(38,4)) AS settlement_usd
+    FROM ({CARD_SETTLEMENT_NET_DAILY_SQL}) n GROUP BY 1),
+a AS (
+    SELECT CAST(date_trunc('month', processed_at) AS DATE) AS month,
+           count(DISTINCT trim(request_id)) AS authorizations
+    FROM ({AUTHORIZATION_RECORDS_SQL}) x WHERE trim(request_id) <> '' GROUP BY 1)
+SELECT v.*, s.settlement_ars, s.settlement_usd, a.authorizations
+FROM v LEFT JOIN s USING (month) LEFT JOIN a USING (month)
+"""
