@@ -243,3 +243,45 @@ def monthly_source_cost(events: DataFrame, users: DataFrame, monthly_cost: DataF
     return (per.join(cost, ["month", "source"], "left")
             .select("month", "source", "kyc_users", "media_cost",
                     (F.col("media_cost") / F.col("kyc_users")).alias("cost_per_kyc"), "gift_usd"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+_INSTALL_SOURCE_SQL = """
+SELECT appsflyer_id, arg_min(coalesce(media_source, af_prt),
+                             (event_time, coalesce(media_source, af_prt))) AS raw_source
+FROM attribution_events WHERE event_name = 'install' GROUP BY appsflyer_id
+"""
+
+
+def _source_name_sql(raw: str) -> str:
+    return (f"CASE WHEN {raw} IS NULL THEN 'organic' WHEN {raw} = 'restricted' "
+            f"THEN 'Facebook Ads' ELSE {raw} END")
+
+
+ATTRIBUTION_FUNNEL_WEEKLY_SQL = f"""
+WITH e AS (
+    SELECT e.*, {_source_name_sql("s.raw_source")} AS source,
+           CAST(date_trunc('week', e.install_time - INTERVAL 3 HOUR) AS DATE) AS week
+    FROM attribution_events e LEFT JOIN ({_INSTALL_SOURCE_SQL}) s USING (appsflyer_id))
+SELECT week, source, platform,
+       count(DISTINCT CASE WHEN event_name = 'install' THEN appsflyer_id END) AS installs,
+       count(DISTINCT CASE WHEN event_name = 'tx_signUp' THEN appsflyer_id END) AS signups,
+       count(DISTINCT CASE WHEN event_name IN ('tx_kycApproved', 'KycValidatedEvent')
+                      THEN appsflyer_id END) AS kyc
+FROM e GROUP BY 1, 2, 3
+"""
+
+USER_ACQUISITION_SOURCE_SQL = f"""
+WITH s AS (
+    SELECT TRY_CAST(customer_user_id AS BIGINT) AS user_id, appsflyer_id, platform, install_time,
+           event_time AS signup_time
+    FROM attribution_events
+    WHERE event_name = 'tx_signUp' AND TRY_CAST(customer_user_id AS BIGINT) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY TRY_CAST(customer_user_id AS BIGINT)
+                               ORDER BY event_time, appsflyer_id, platform, install_time) = 1),
+k AS (SELECT appsflyer_id, min(event_time) AS kyc_time FROM attribution_events
+      WHERE event_name IN ('tx_kycApproved', 'KycValidatedEvent') GROUP BY 1)
+SELECT s.user_id, s.appsflyer_id, s.platform, {_source_name_sql("i.raw_source")} AS source,
+       s.install_time, s.signup_time, k.kyc_time
+FROM s LEFT JOIN ({_INSTALL_SOURCE_SQL}) i USING (appsflyer_id) LEFT JOIN k USING (appsflyer_id)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, mid, reciprocal
 from walletlake.functions.timefn import trunc_ts, ts_literal
-from walletlake.plans.fx import filled_rates, latest_rate, observed_rates
+from walletlake.plans.fx import FX_FILLED_RATES_SQL, filled_rates, latest_rate, observed_rates
 from walletlake.plans.quotes import as_datetime, latest_quotes, time_parts, usd_prices
 from walletlake.session import new_run_folder
 from walletlake.sinks.writers import sink_partitioned
@@ -169,3 +169,74 @@ def reconcile(wallets: DataFrame, quotes: DataFrame, house_users=cfg.HOUSE_USERS
 def treasury_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reconcile(t.wallets, t.price_quotes)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+_LATEST_QUOTES_SQL = """
+SELECT * FROM price_quotes
+QUALIFY row_number() OVER (PARTITION BY base_currency, quote_currency ORDER BY updated_at DESC) = 1
+"""
+
+CUSTODY_BY_ASSET_SQL = f"""
+WITH q AS ({_LATEST_QUOTES_SQL}),
+prices AS (
+    SELECT base_currency AS asset, buy_price AS price, false AS inverse FROM q
+    WHERE quote_currency = 'USD' AND base_currency NOT IN ('MONEY', 'BRL')
+    UNION ALL
+    SELECT quote_currency, buy_price, true FROM q
+    WHERE base_currency = 'USD' AND quote_currency IN ('MONEY', 'BRL')),
+peso AS (SELECT max(CAST(buy_price AS DOUBLE)) AS px,
+                max((CAST(buy_price AS DOUBLE) + CAST(sell_price AS DOUBLE)) / 2) AS mid
+         FROM q WHERE base_currency = 'USD' AND quote_currency = 'MONEY'),
+v AS (
+    SELECT w.assettypeid AS asset, u.operation_country AS country, w.balance, w.userid,
+           CASE WHEN p.inverse THEN CASE WHEN p.price <> 0
+                THEN CAST(w.balance AS DOUBLE) / CAST(p.price AS DOUBLE) END
+                ELSE CAST(w.balance AS DOUBLE) * CAST(p.price AS DOUBLE) END AS usd_value
+    FROM wallets w JOIN app_users u ON u.id = w.userid JOIN prices p ON p.asset = w.assettypeid
+    WHERE w.balance > 0 AND w.userid NOT IN (1001, 1002, 1003, 1004))
+SELECT asset, country, CAST(sum(balance) AS DECIMAL(38,8)) AS balance, sum(usd_value) AS usd_value,
+       sum(CASE WHEN asset = 'MONEY' THEN CAST(balance AS DOUBLE)
+                ELSE usd_value * (SELECT px FROM peso) END) AS ars_value,
+       count(DISTINCT userid) AS holders, (SELECT mid FROM peso) AS price_usd
+FROM v GROUP BY asset, country
+"""
+
+CUSTODY_BRL_SQL = f"""
+WITH q AS ({_LATEST_QUOTES_SQL}),
+rates AS ({FX_FILLED_RATES_SQL}),
+w AS (SELECT coalesce(sum(balance), 0) AS balance, count(DISTINCT userid) AS holders
+      FROM wallets WHERE assettypeid = 'BRL' AND balance > 0
+        AND userid NOT IN (1001, 1002, 1003, 1004)),
+brl AS (SELECT max(CAST(buy_price AS DOUBLE)) AS px FROM q
+        WHERE base_currency = 'USD' AND quote_currency = 'BRL'),
+peso AS (SELECT max(CAST(buy_price AS DOUBLE)) AS px FROM q
+         WHERE base_currency = 'USD' AND quote_currency = 'MONEY')
+SELECT CAST(w.balance AS DECIMAL(38,8)) AS balance,
+       CAST(w.balance AS DOUBLE) / brl.px AS usd_value,
+       CAST(w.balance AS DOUBLE) / brl.px * peso.px AS ars_value, w.holders,
+       (SELECT arg_max(rate_purchase, hour) FROM rates WHERE currency = 'BRL') AS rate
+FROM w, brl, peso
+"""
+
+WALLET_DUPLICATE_ASSETS_SQL = """
+SELECT userid AS user_id, assettypeid AS asset, count(*) AS wallets,
+       list_sort(list(id)) AS wallet_ids, CAST(sum(balance) AS DECIMAL(38,8)) AS total_balance
+FROM wallets GROUP BY userid, assettypeid HAVING count(*) > 1
+"""
+
+BALANCE_SNAPSHOT_SQL = f"""
+WITH q AS ({_LATEST_QUOTES_SQL}),
+r AS (
+    SELECT base_currency AS asset, CAST(buy_price AS DOUBLE) AS rate FROM q
+    WHERE quote_currency = 'USD' AND base_currency <> 'MONEY'
+    UNION ALL
+    SELECT quote_currency, CASE WHEN buy_price <> 0 THEN 1.0 / CAST(buy_price AS DOUBLE) END FROM q
+    WHERE base_currency = 'USD' AND quote_currency = 'MONEY'),
+t AS (SELECT max(updatedat) AS ts FROM wallets)
+SELECT w.id AS wallet_id, w.userid AS user_id, w.assettypeid AS asset, w.balance AS amount,
+       CAST(w.balance AS DOUBLE) * r.rate AS usd_amount, r.rate,
+       year(t.ts) AS year, month(t.ts) AS month, day(t.ts) AS day, hour(t.ts) AS hour
+FROM wallets w JOIN r ON r.asset = w.assettypeid, t
+WHERE w.userid NOT IN (1001, 1002)
+"""

@@ -246,3 +246,7 @@ def checked_rates_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "checked_rates_publish")
     return publish_new_hours(fx_filled_rates(spark, source_dir), f"{folder}/rates",
                              f"{folder}/staging")
+
+
+# From an empty rates table every gap-filled hour is published.
+CHECKED_RATES_PUBLISH_SQL = FX_FILLED_RATES_SQL

@@ -237,3 +237,18 @@ def delivery_times(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
             .select("person", "request_id", "requested_at", "delivered_at", "activated",
                     F.datediff(F.to_date("delivered_at"), F.to_date(local_time("requested_at")))
                     .alias("delay_days")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+MISSING_WALLETS_SQL = f"""
+SELECT a.id AS account_id, a.owner_id AS user_id, c.asset, CAST(0 AS DECIMAL(36,8)) AS balance
+FROM user_accounts a,
+     (SELECT unnest([{", ".join(repr(c) for c in DEFAULT_WALLET_CURRENCIES)}]) AS asset) c
+WHERE NOT EXISTS (SELECT 1 FROM wallets w WHERE w.account_id = a.id AND w.assettypeid = c.asset)
+"""
+
+ACCOUNT_BATCHES_SQL = """
+WITH p AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS i, count(*) OVER () AS n
+           FROM user_accounts)
+SELECT id, CAST(i % CAST(ceil(n / 50000.0) AS BIGINT) AS BIGINT) AS batch FROM p
+"""

@@ -113,3 +113,30 @@ def quote_minute_snapshot(spark: SparkSession, source_dir: str, as_of=None) -> D
     as_of = as_of or _default_as_of(quotes)
     target = f"{new_run_folder(spark, 'quote_minute_snapshot')}/quotes"
     return export_quote_snapshot(quotes, as_of, target)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+QUOTE_USD_PRICE_SQL = """
+WITH assets AS (
+    SELECT base_currency AS asset FROM price_quotes UNION SELECT quote_currency FROM price_quotes),
+d AS (SELECT base_currency AS asset, count(*) AS n, max(buy_price) AS p
+      FROM price_quotes WHERE quote_currency = 'USD' GROUP BY 1),
+i AS (SELECT quote_currency AS asset, count(*) AS n, max(buy_price) AS p
+      FROM price_quotes WHERE base_currency = 'USD' GROUP BY 1)
+SELECT a.asset,
+       CASE WHEN d.n >= 1 THEN CAST(d.p AS DOUBLE)
+            WHEN i.n >= 1 THEN CASE WHEN i.p <> 0 THEN 1.0 / CAST(i.p AS DOUBLE) END
+            ELSE 1.0 END AS usd_price,
+       CASE WHEN d.n >= 1 THEN 'direct' WHEN i.n >= 1 THEN 'inverse' ELSE 'default' END AS source
+FROM assets a LEFT JOIN d USING (asset) LEFT JOIN i USING (asset)
+WHERE a.asset <> 'USD'
+"""
+
+QUOTE_MINUTE_SNAPSHOT_SQL = """
+WITH t AS (SELECT date_trunc('minute', max(updated_at)) AS m FROM price_quotes)
+SELECT CASE WHEN base_currency = 'USD' THEN quote_currency ELSE base_currency END AS asset,
+       base_currency, quote_currency, buy_price, sell_price, t.m AS as_of_minute,
+       year(t.m) AS year, month(t.m) AS month, day(t.m) AS day, hour(t.m) AS hour,
+       minute(t.m) AS minute
+FROM price_quotes, t WHERE base_currency = 'USD' OR quote_currency = 'USD'
+"""

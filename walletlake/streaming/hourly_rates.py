@@ -36,12 +36,16 @@ def trade_points(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def hourly_prices(points: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Watermarked hourly aggregate; works on batch frames too (no watermark effect)."""
+    # Ticks are removed by a filter on an aggregate value: a filter on the
+    # currency itself would be pushed through the aggregate and the watermark
+    # into the file scan, and the ticks would never move event time.
     windowed = (points.withWatermark("ts", lateness)
-                .where(F.col("currency").isNotNull())
                 .groupBy(F.window("ts", "1 hour"), "currency")
                 .agg(F.avg("sale_price").alias("sale_price"),
                      F.avg("purchase_price").alias("purchase_price"),
-                     F.count(F.lit(1)).alias("trades")))
+                     F.count(F.lit(1)).alias("trades"),
+                     F.count("currency").alias("_priced"))
+                .where(F.col("_priced") > 0))
     return windowed.select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "currency",
                            "sale_price", "purchase_price", "trades")
 
