@@ -12,6 +12,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.driver.memory": "8g",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[8]", "walletlake-tests", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -20,6 +21,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    def resolve(scale: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return resolve
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
