@@ -64,18 +64,22 @@ def detail_lines(lines: DataFrame) -> DataFrame:
             .drop("_last_line"))
 
 
-def decode_feed(lines: DataFrame, layout: Layout, columns: list[str] | None = None) -> DataFrame:
+def decode_feed(lines: DataFrame, layout: Layout, columns: list[str] | None = None,
+                unique_lines: bool = False) -> DataFrame:
     """Typed detail records of one feed, one row per (file_name, line_no).
 
     ``lines`` may hold several feeds; only rows whose ``feed`` matches the
     layout are decoded.  A line number repeated within a file keeps the line
-    with the smallest ``line_id``.
+    with the smallest ``line_id``; with ``unique_lines`` (lines read straight
+    from files) that step and its shuffle are skipped.
     """
     feed = lines.where(F.col("feed") == F.lit(layout.name))
     decoded = decode_fields(detail_lines(feed), layout, keep=("file_name", "line_no", "line_id"),
                             columns=[c for c in (columns or layout.field_names())
                                      if c not in ("file_name", "line_no")])
     fields = [c for c in decoded.columns if c not in ("file_name", "line_no", "line_id")]
+    if unique_lines:
+        return decoded.select("file_name", "line_no", *fields)
     one = decoded.groupBy("file_name", "line_no").agg(
         F.min_by(F.struct(*fields), F.col("line_id")).alias("_row"))
     return one.select("file_name", "line_no", *[F.col("_row")[c].alias(c) for c in fields])
