@@ -11,7 +11,8 @@ from walletlake.plans import cards
 from walletlake.sinks.writers import (read_or_none, sink_append_new_keys, sink_checked_publish,
                                       sink_replace_period)
 from walletlake.sources.layouts import SETTLEMENT
-from walletlake.streaming.card_feed import ingested_rows, quarantined_files, start_card_feed_ingest
+from walletlake.streaming.card_feed import (ingest_batch, ingested_rows, quarantined_files,
+                                            start_card_feed_ingest)
 from walletlake.streaming.ledger_upsert import (ledger_table, merge_batch, start_ledger_upsert)
 
 
@@ -143,3 +144,26 @@ def test_card_feed_stream_quarantines_bad_trailer(spark):
     assert [r.file_name for r in quarantined_files(spark, f"{folder}/out").collect()] == [
         "SETL_20220303_000.txt"]
     assert read_or_none(spark, os.path.join(folder, "missing")) is None
+
+
+def test_card_feed_stream_loads_a_file_landed_twice_once(spark):
+    folder = scratch()
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    rows = feed_rows("SETL_20220302_000.txt", [detail, detail], 2, 1)
+    for _ in range(2):
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(f"{folder}/landing")
+        q = start_card_feed_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/ck")
+        q.awaitTermination()
+    got = sorted((r.file_name, r.line_no) for r in ingested_rows(spark, f"{folder}/out").collect())
+    assert got == [("SETL_20220302_000.txt", 1), ("SETL_20220302_000.txt", 2)]
+
+
+def test_card_feed_batch_replay_changes_nothing(spark):
+    folder = scratch()
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    batch = spark.createDataFrame(feed_rows("SETL_20220302_000.txt", [detail], 1, 1), LINE_SCHEMA)
+    ingest_batch(batch, 0, f"{folder}/out")
+    first = sorted(ingested_rows(spark, f"{folder}/out").collect())
+    ingest_batch(batch, 0, f"{folder}/out")
+    assert sorted(ingested_rows(spark, f"{folder}/out").collect()) == first
+    assert len(first) == 1

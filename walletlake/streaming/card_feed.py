@@ -3,9 +3,13 @@
 Each micro-batch holds whole landed files (one landing file carries whole
 processor files).  Files whose trailer count disagrees with their detail
 lines go to a quarantine table; the others are decoded into the
-settlement or authorization table.  Every table is partitioned by file and
-written with dynamic partition overwrite, so replaying a batch after a
-restart rewrites the same partitions instead of adding rows.
+settlement or authorization table.  Every table is partitioned by the
+micro-batch id and each batch overwrites only its own partition, so
+replaying a batch after a restart (same id, same files) rewrites the same
+rows instead of adding them.  A file already recorded by an earlier batch
+is skipped, so a file landed twice is loaded once.  One partition per batch
+keeps the number of output folders independent of how many processor files
+a batch carries.
 """
 
 from __future__ import annotations
@@ -25,25 +29,34 @@ SHARED_COLUMNS = ["feed", "file_name", "line_no", "card_last4", "account_number"
                   "merchant_name", "amount", "currency_code", "request_id"]
 
 
-def _overwrite_files(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(path))
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def ingest_batch(batch: DataFrame, output_root: str) -> None:
-    """Publish one micro-batch of landed lines (idempotent)."""
+def _logged_earlier(spark: SparkSession, output_root: str, batch_id: int) -> DataFrame | None:
+    log = read_or_none(spark, f"{output_root}/file_log")
+    if log is None:
+        return None
+    return log.where(F.col("batch_id") != F.lit(batch_id)).select("file_name")
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
+    """Publish one micro-batch of landed lines (idempotent per batch id)."""
+    logged = _logged_earlier(batch.sparkSession, output_root, batch_id)
+    if logged is not None:
+        batch = batch.join(logged, "file_name", "left_anti")
     batch = batch.persist()
     try:
         audit = file_audit(batch).persist()
         good = audit.where(F.col("count_ok")).select("file_name")
         lines = batch.join(good, "file_name", "left_semi")
-        _overwrite_files(decode_feed(lines, SETTLEMENT, SETTLEMENT_COLUMNS)
-                         .select(*SETTLEMENT_COLUMNS), f"{output_root}/settlements")
-        _overwrite_files(decode_feed(lines, AUTHORIZATION, AUTHORIZATION_COLUMNS)
-                         .select(*AUTHORIZATION_COLUMNS), f"{output_root}/authorizations")
-        _overwrite_files(audit.where(~F.col("count_ok")).select(*AUDIT_COLUMNS),
-                         f"{output_root}/quarantine")
-        _overwrite_files(audit.select(*AUDIT_COLUMNS), f"{output_root}/file_log")
+        _overwrite_batch(decode_feed(lines, SETTLEMENT, SETTLEMENT_COLUMNS)
+                         .select(*SETTLEMENT_COLUMNS), f"{output_root}/settlements", batch_id)
+        _overwrite_batch(decode_feed(lines, AUTHORIZATION, AUTHORIZATION_COLUMNS)
+                         .select(*AUTHORIZATION_COLUMNS), f"{output_root}/authorizations", batch_id)
+        _overwrite_batch(audit.where(~F.col("count_ok")).select(*AUDIT_COLUMNS),
+                         f"{output_root}/quarantine", batch_id)
+        _overwrite_batch(audit.select(*AUDIT_COLUMNS), f"{output_root}/file_log", batch_id)
         audit.unpersist()
     finally:
         batch.unpersist()
@@ -57,7 +70,7 @@ def start_card_feed_ingest(spark: SparkSession, landing_dir: str, output_root: s
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (reader.parquet(landing_dir).writeStream
-              .foreachBatch(lambda df, _batch_id: ingest_batch(df, output_root))
+              .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, output_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
