@@ -43,10 +43,14 @@ def weekly_funnel(events: DataFrame) -> DataFrame:
                       week_of(local_time("install_time")).alias("week"),
                       source_name(F.col("raw_source")).alias("source")))
     name = F.col("event_name")
-    return tagged.groupBy("week", "source", "platform").agg(
-        F.count_distinct(F.when(name == INSTALL, F.col("appsflyer_id"))).alias("installs"),
-        F.count_distinct(F.when(name == SIGNUP, F.col("appsflyer_id"))).alias("signups"),
-        F.count_distinct(F.when(name.isin(*KYC_EVENTS), F.col("appsflyer_id"))).alias("kyc"))
+    # One row per device and group first, then count flags: the same counts
+    # as three distinct counts without copying every event three times.
+    per_device = tagged.groupBy("week", "source", "platform", "appsflyer_id").agg(
+        F.bool_or(name == INSTALL).alias("installed"), F.bool_or(name == SIGNUP).alias("signed"),
+        F.bool_or(name.isin(*KYC_EVENTS)).alias("verified"))
+    return per_device.groupBy("week", "source", "platform").agg(
+        F.count_if("installed").alias("installs"), F.count_if("signed").alias("signups"),
+        F.count_if("verified").alias("kyc"))
 
 
 def attribution_funnel_weekly(spark: SparkSession, source_dir: str) -> DataFrame:

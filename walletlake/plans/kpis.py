@@ -52,9 +52,21 @@ def country_users(users: DataFrame, country: str | None) -> DataFrame:
     return u.drop("operation_country")
 
 
-def _distinct_or_null(cond: Column, col: str = "user_id") -> Column:
-    """Distinct ``col`` where ``cond`` holds; NULL instead of 0 when none."""
-    return F.nullif(F.count_distinct(F.when(cond, F.col(col))), F.lit(0))
+def users_per_period(rows: DataFrame, period: Column, period_name: str,
+                     groups: list[str]) -> DataFrame:
+    """Distinct users per period for each product group (NULL instead of 0).
+
+    Rows are first reduced to one row per user and period holding one flag
+    per group, then flags are counted per period.  Counting distinct users
+    per group directly would copy every ledger row once per group before the
+    shuffle; the two-step form shuffles each (user, period) once, after
+    map-side combining, so a user with a huge share of the ledger sends one
+    partial row per task.
+    """
+    per_user = rows.groupBy("user_id", period.alias(period_name)).agg(
+        *[F.bool_or(product_group(g)).alias(g) for g in groups])
+    return per_user.groupBy(period_name).agg(
+        *[F.nullif(F.count_if(F.col(g)), F.lit(0)).alias(g) for g in groups])
 
 
 def growth(accounts: DataFrame, users: DataFrame, requests: DataFrame, country: str) -> DataFrame:
@@ -80,8 +92,7 @@ def active_users(ledger: DataFrame, users: DataFrame, country: str,
                  groups: list[str] | None = None) -> DataFrame:
     groups = groups or PRODUCT_GROUP_NAMES
     done = ledger.where(is_done()).join(country_users(users, country), "user_id", "left_semi")
-    return done.groupBy(month_of("createdat").alias("month")).agg(
-        *[_distinct_or_null(product_group(g)).alias(g) for g in groups])
+    return users_per_period(done, month_of("createdat"), "month", groups)
 
 
 def kpi_active_users(spark: SparkSession, source_dir: str, country: str = "ARG") -> DataFrame:
@@ -114,8 +125,7 @@ def activation(ledger: DataFrame, users: DataFrame, country: str, days: int = 30
     cohort = country_users(users, country)
     counted = (ledger.where(is_current() & (F.col("state") == "DONE"))
                .join(cohort, "user_id", "inner").where(within_days_of_signup(days)))
-    used = counted.groupBy(month_of("user_created").alias("cohort_month")).agg(
-        *[_distinct_or_null(product_group(g)).alias(g) for g in ACTIVATION_GROUPS])
+    used = users_per_period(counted, month_of("user_created"), "cohort_month", ACTIVATION_GROUPS)
     months = cohort.select(month_of("user_created").alias("cohort_month")).distinct()
     return months.join(used, "cohort_month", "left")
 

@@ -151,10 +151,14 @@ def tiers(ledger: DataFrame, purchases: DataFrame, wallets: DataFrame, quotes: D
     priced = rows.join(prices, ["hour", "currency"], "inner").withColumn(
         "usd", as_double("amount") * F.col("px"))
     kinds = {"purchase": cfg.PURCHASE, "sale": cfg.SALE, "swap": cfg.SWAP, "card": cfg.CARD}
-    volumes = priced.groupBy("user_id").agg(
+    # Sum per transaction first, then per user: distinct transactions are
+    # counted without copying each ledger row once per product.
+    per_tx = priced.groupBy("user_id", "transaction_type", "transaction_id").agg(
+        F.sum("usd").alias("usd"))
+    volumes = per_tx.groupBy("user_id").agg(
         *[F.sum(F.when(tx == v, F.col("usd")).otherwise(0.0)).alias(f"{k}_usd")
           for k, v in kinds.items()],
-        *[F.count_distinct(F.when(tx == v, F.col("transaction_id"))).alias(f"{k}_count")
+        *[F.count_if((tx == v) & F.col("transaction_id").isNotNull()).alias(f"{k}_count")
           for k, v in kinds.items()])
     q = latest_quotes(quotes)
     sell_px = (q.where(F.col("quote_currency") == cfg.USD)
