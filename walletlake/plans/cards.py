@@ -24,12 +24,12 @@ AUDIT_COLUMNS = ["file_name", "feed", "file_date", "detail_rows", "trailer_count
 
 def settlement_records(lines: DataFrame, columns=SETTLEMENT_COLUMNS) -> DataFrame:
     """Typed settlement (clearing) records from landed feed lines."""
-    return decode_feed(lines, SETTLEMENT, columns).select(*columns)
+    return decode_feed(lines, SETTLEMENT, columns).selectExpr(*[f"`{c}`" for c in columns])
 
 
 def authorization_records(lines: DataFrame, columns=AUTHORIZATION_COLUMNS) -> DataFrame:
     """Typed authorization records from landed feed lines."""
-    return decode_feed(lines, AUTHORIZATION, columns).select(*columns)
+    return decode_feed(lines, AUTHORIZATION, columns).selectExpr(*[f"`{c}`" for c in columns])
 
 
 def file_audit(lines: DataFrame) -> DataFrame:

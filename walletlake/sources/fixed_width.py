@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.functions.money import implied_decimal
-from walletlake.functions.text import blank_to_null, strip_chars
 from walletlake.sources.layouts import Layout
 
 LATIN1 = "ISO-8859-1"
@@ -22,22 +20,34 @@ def latin1_text(raw: str = "raw") -> Column:
     return F.decode(F.col(raw), LATIN1)
 
 
-def field_expr(text: Column, layout: Layout, start: int, stop: int, kind: str) -> Column:
+def field_sql(layout: Layout, start: int, stop: int, kind: str) -> str:
+    """Spark SQL expression for one field of ``_text`` (the decoded line).
+
+    The layout is data, so each field is generated as SQL text and the whole
+    record is sliced by one ``selectExpr``.  Semantics per kind: ``text``
+    keeps the untrimmed slice and gives NULL for all spaces; ``text_noquote``
+    also removes apostrophes; ``amount`` strips leading zeros and divides by
+    the implied decimals (all zeros or all spaces is NULL); ``ts`` and
+    ``date`` parse strictly, ``ts_lenient`` gives NULL for an invalid value.
+    """
     if kind == "empty":
-        return F.lit(None).cast("string")
-    piece = blank_to_null(F.substring(text, start + 1, stop - start))
+        return "CAST(NULL AS STRING)"
+    piece = f"substring(_text, {start + 1}, {stop - start})"
+    text = f"CASE WHEN trim({piece}) = '' THEN NULL ELSE {piece} END"
     if kind == "text":
-        return piece
+        return text
     if kind == "text_noquote":
-        return strip_chars(piece, "'")
+        return f"replace({text}, chr(39), '')"
     if kind == "amount":
-        return implied_decimal(piece, layout.scale)
+        digits = f"nullif(regexp_replace(trim({piece}), '^0+', ''), '')"
+        return (f"CAST(try_cast({digits} AS DECIMAL(38,0)) / {10 ** layout.scale} "
+                f"AS DECIMAL(38,{layout.scale}))")
     if kind == "ts":
-        return F.to_timestamp_ntz(piece, F.lit(layout.ts_format))
+        return f"to_timestamp_ntz({text}, '{layout.ts_format}')"
     if kind == "ts_lenient":
-        return F.try_to_timestamp(piece, F.lit(layout.ts_format)).cast("timestamp_ntz")
+        return f"CAST(try_to_timestamp({text}, '{layout.ts_format}') AS TIMESTAMP_NTZ)"
     if kind == "date":
-        return F.to_date(piece, layout.date_format)
+        return f"to_date({text}, '{layout.date_format}')"
     raise ValueError(f"unknown field kind {kind}")
 
 
@@ -45,11 +55,12 @@ def decode_fields(lines: DataFrame, layout: Layout, keep=("file_name", "line_no"
                   columns: list[str] | None = None) -> DataFrame:
     """Slice every field of ``layout`` (or only ``columns``) out of each line."""
     wanted = set(columns) if columns is not None else None
-    text = F.col("_text")
-    exprs = [field_expr(text, layout, start, stop, kind).alias(name)
+    kept = [f"`{k}`" for k in keep]
+    exprs = [f"{field_sql(layout, start, stop, kind)} AS `{name}`"
              for name, start, stop, kind in layout.fields
              if wanted is None or name in wanted]
-    return lines.withColumn("_text", latin1_text()).select(*[F.col(k) for k in keep], *exprs)
+    text = lines.selectExpr(*kept, f"decode(raw, '{LATIN1}') AS _text")
+    return text.selectExpr(*kept, *exprs)
 
 
 def detail_lines(lines: DataFrame) -> DataFrame:
@@ -80,6 +91,7 @@ def decode_feed(lines: DataFrame, layout: Layout, columns: list[str] | None = No
     fields = [c for c in decoded.columns if c not in ("file_name", "line_no", "line_id")]
     if unique_lines:
         return decoded.select("file_name", "line_no", *fields)
+    record = ", ".join(f"`{c}`" for c in fields)
     one = decoded.groupBy("file_name", "line_no").agg(
-        F.min_by(F.struct(*fields), F.col("line_id")).alias("_row"))
-    return one.select("file_name", "line_no", *[F.col("_row")[c].alias(c) for c in fields])
+        F.expr(f"min_by(struct({record}), line_id)").alias("_row"))
+    return one.selectExpr("file_name", "line_no", "_row.*")
