@@ -71,6 +71,19 @@ def test_feed_load_skips_loaded_files(spark):
     assert spark.read.parquet(f"{folder}/audit").count() == 1
 
 
+def test_feed_load_ignores_a_load_that_failed_before_its_audit(spark):
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    lines = spark.createDataFrame(feed_rows("SETL_20220302_000.txt", [detail], 1, 1), LINE_SCHEMA)
+    folder = scratch()
+    # A load that wrote its records and stopped before recording them.
+    (cards.settlement_records(lines).write.mode("overwrite")
+     .parquet(f"{folder}/t/load_id=load-interrupted"))
+    out = cards.load_feed(spark, lines, SETTLEMENT, cards.SETTLEMENT_COLUMNS,
+                          f"{folder}/t", f"{folder}/audit")
+    assert out.count() == 1
+    assert spark.read.parquet(f"{folder}/t").count() == 2
+
+
 def test_replace_period_empties_month_and_keeps_others(spark):
     folder = scratch()
     rows = spark.createDataFrame([(1, "2022-01-01"), (2, "2022-02-01")], "v int, month string")

@@ -4,9 +4,11 @@ links from settlements to card owners and settlement matching."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from walletlake import config as cfg
@@ -77,24 +79,40 @@ def load_feed(spark: SparkSession, lines: DataFrame, layout: Layout, columns: li
               target: str, audit_target: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Decode new files of one feed and append them to ``target``.
 
-    Files already recorded in ``audit_target`` are skipped.  The target is
-    partitioned by file and written with dynamic partition overwrite, so a
-    rerun after a failure between the two writes rewrites the same files
-    instead of duplicating them.  One audit row per loaded file records feed,
-    counts, the trailer check and the load time.  Returns the whole target.
+    Files already recorded in ``audit_target`` are skipped.  Each load
+    writes its records into one new ``load_id`` partition of ``target`` and
+    then appends one audit row per file (feed, counts, trailer check, load
+    time and load id).  The audit append is the commit: readers keep only
+    loads recorded there, so a load that failed before its audit rows is
+    never read, and its files are loaded again by the next run.  One
+    partition per load keeps the folder count independent of how many
+    processor files a backfill carries.  Returns the whole committed target.
     """
     feed_lines = lines.where(F.col("feed") == F.lit(layout.name))
     loaded = _read_or_none(spark, audit_target)
     if loaded is not None:
         feed_lines = feed_lines.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
-    records = decode_feed(feed_lines, layout, columns).select(*columns)
-    (records.hint("rebalance", "file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(target))
+    load_id = f"load-{uuid.uuid4().hex}"
+    records = decode_feed(feed_lines, layout, columns).selectExpr(*[f"`{c}`" for c in columns])
+    records.write.mode("overwrite").parquet(f"{target}/load_id={load_id}")
     stamp = ts_literal(loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    (file_audit(feed_lines).withColumn("loaded_at", stamp)
+    (file_audit(feed_lines).withColumn("loaded_at", stamp).withColumn("load_id", F.lit(load_id))
      .write.mode("append").parquet(audit_target))
-    schema = records.schema
-    return spark.read.schema(schema).parquet(target).select(*columns)
+    return committed_records(spark, target, audit_target, records.schema)
+
+
+def committed_records(spark: SparkSession, target: str, audit_target: str,
+                      schema: StructType) -> DataFrame:
+    """Rows of ``target`` whose load is recorded in ``audit_target``.
+
+    The list of committed loads has one row per load run, so it stays small
+    however much data the loads carry.
+    """
+    full = StructType([*schema.fields, StructField("load_id", StringType())])
+    committed = spark.read.parquet(audit_target).select("load_id").distinct()
+    return (spark.read.schema(full).parquet(target)
+            .join(F.broadcast(committed), "load_id", "left_semi")
+            .selectExpr(*[f"`{f.name}`" for f in schema.fields]))
 
 
 def settlement_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
