@@ -1,5 +1,6 @@
 """Hand-computed cases for the business rules (inputs are made up for the tests)."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -197,3 +198,37 @@ def test_batches_round_robin_and_contiguous(spark):
     cg = {r.k: r.batch for r in operations.assign_batches(df, "k", 4, "contiguous").collect()}
     assert rr == {i: i % 3 for i in range(10)}
     assert cg == {i: i // 4 for i in range(10)}
+
+
+def test_ordinal_within_matches_row_number_with_a_hot_key(spark):
+    rows = [(1, i, 100 - i) for i in range(40)] + [(2, 0, 5), (2, 1, 3), (None, 0, 1), (None, 1, 0)]
+    df = spark.createDataFrame(rows, "k int, a int, b int").repartition(5)
+    got = {(r.k, r.a): r.n for r in operations.ordinal_within(df, "k", ["b"]).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: r[2])
+        expected.update({(r[0], r[1]): i + 1 for i, r in enumerate(ordered)})
+    assert got == expected
+
+
+def test_delivery_times_pairs_nth_request_with_nth_delivery(spark):
+    base = dt.datetime(2022, 3, 1, 1, 30)
+    # Person 7 holds most requests; person 8 has more requests than deliveries;
+    # person 9 has no delivery; one request has no person.
+    requests = ([(7, f"r{i:02d}", base + dt.timedelta(hours=5 * i)) for i in range(30)]
+                + [(8, "a", base), (8, "b", base + dt.timedelta(days=1)), (9, "c", base),
+                   (None, "d", base)])
+    deliveries = ([(7, base + dt.timedelta(days=i, hours=2), True) for i in range(30)]
+                  + [(8, base + dt.timedelta(days=3), False), (None, base, True)])
+    req = spark.createDataFrame(requests, "person int, request_id string, requested_at timestamp_ntz")
+    dlv = spark.createDataFrame(deliveries, "person int, delivered_at timestamp_ntz, activated boolean")
+    got = {r.request_id: (r.delivered_at, r.activated, r.delay_days)
+           for r in operations.delivery_times(req.repartition(4), dlv.repartition(3)).collect()}
+    expected = {}
+    for person in {r[0] for r in requests if r[0] is not None}:
+        rs = sorted((r for r in requests if r[0] == person), key=lambda r: (r[2], r[1]))
+        ds = sorted((d for d in deliveries if d[0] == person), key=lambda d: (d[1], d[2]))
+        for r, d in zip(rs, ds):
+            local_day = (r[2] - dt.timedelta(hours=3)).date()
+            expected[r[1]] = (d[1], d[2], (d[1].date() - local_day).days)
+    assert got == expected

@@ -61,7 +61,7 @@ def missing_wallets(spark: SparkSession, source_dir: str,
     return wallets_to_create(t.user_accounts, t.wallets, currencies or DEFAULT_WALLET_CURRENCIES)
 
 
-def global_position(df: DataFrame, order: str) -> DataFrame:
+def global_position(df: DataFrame, order: str | list[str]) -> DataFrame:
     """Add ``position``: the 0-based rank of each row by ``order`` (unique).
 
     Rows are range-partitioned and sorted within partitions, and the sorted
@@ -69,9 +69,10 @@ def global_position(df: DataFrame, order: str) -> DataFrame:
     per-partition counts (one row per partition) gives each partition's
     offset, so no single task ever sees all rows.
     """
+    cols = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(order).sortWithinPartitions(order)
+    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint())
@@ -85,6 +86,22 @@ def global_position(df: DataFrame, order: str) -> DataFrame:
             .drop("_pid", "_mid", "_off"))
 
 
+def ordinal_within(df: DataFrame, key: str, order: list[str], name: str = "n") -> DataFrame:
+    """Add ``name``: the 1-based number of each row within its ``key`` by ``order``.
+
+    The same numbers as ``row_number()`` over a window per key, but a key
+    holding a large share of the rows is not sorted in one task: rows are
+    numbered by one global range-partitioned sort on (key, order), and each
+    key's first position (a per-key minimum, combined map-side) is
+    subtracted.  ``order`` should make rows unique within a key.
+    """
+    positioned = global_position(df, [key, *order])
+    first = positioned.groupBy(F.col(key).alias("_key")).agg(F.min("position").alias("_first"))
+    return (positioned.join(first, F.col(key).eqNullSafe(F.col("_key")), "inner")
+            .withColumn(name, (F.col("position") - F.col("_first") + 1).cast("int"))
+            .drop("position", "_key", "_first"))
+
+
 def assign_batches(df: DataFrame, order: str, size: int = 50000,
                    mode: str = "round_robin") -> DataFrame:
     """Bounded batches: contiguous runs of ``size`` rows, or round-robin over ceil(n/size)."""
@@ -227,12 +244,11 @@ def delivery_times(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``requests`` has (person, request_id, requested_at); ``deliveries``
     (person, delivered_at, activated).  Both sides are numbered per person
     in time order (ties broken by a stable key) and equi-joined on
-    (person, n), so each person's rows stay in one small group.
+    (person, n).  Numbering uses a global sort rather than a window per
+    person, so a person with a huge number of cards is spread over tasks.
     """
-    by_req = Window.partitionBy("person").orderBy("requested_at", "request_id")
-    by_del = Window.partitionBy("person").orderBy("delivered_at")
-    r = requests.withColumn("n", F.row_number().over(by_req))
-    d = deliveries.withColumn("n", F.row_number().over(by_del))
+    r = ordinal_within(requests, "person", ["requested_at", "request_id"])
+    d = ordinal_within(deliveries, "person", ["delivered_at", "activated"])
     return (r.join(d, ["person", "n"], "inner")
             .select("person", "request_id", "requested_at", "delivered_at", "activated",
                     F.datediff(F.to_date("delivered_at"), F.to_date(local_time("requested_at")))
