@@ -13,7 +13,8 @@ from walletlake.sinks.writers import (read_or_none, sink_append_new_keys, sink_c
 from walletlake.sources.layouts import SETTLEMENT
 from walletlake.streaming.card_feed import (ingest_batch, ingested_rows, quarantined_files,
                                             start_card_feed_ingest)
-from walletlake.streaming.ledger_upsert import (ledger_table, merge_batch, start_ledger_upsert)
+from walletlake.streaming.ledger_upsert import (compact_ledger, ledger_table, merge_batch,
+                                               start_ledger_upsert)
 
 
 def scratch() -> str:
@@ -127,19 +128,41 @@ def test_ledger_upsert_survives_restart_and_replay(spark):
                        loaded="2021-12-31 00:00:00"),
               first[1]]
     table(spark, "activities", first).write.mode("append").parquet(landing)
-    q = start_ledger_upsert(spark, landing, table_path, ck, buckets=4)
+    q = start_ledger_upsert(spark, landing, table_path, ck)
     q.awaitTermination()
     table(spark, "activities", second).write.mode("append").parquet(landing)
-    q = start_ledger_upsert(spark, landing, table_path, ck, buckets=4)
+    q = start_ledger_upsert(spark, landing, table_path, ck)
     q.awaitTermination()
     got = {r.activity_id: (r.state, r.amount) for r in ledger_table(spark, table_path).collect()}
     assert got == {1: ("DONE", dec(1)), 2: ("DONE", dec(2))}
     # Replaying a batch leaves the table as it was.
-    merge_batch(table(spark, "activities", second), 1, table_path, f"{folder}/staging", 4)
+    merge_batch(table(spark, "activities", second), 1, table_path)
     again = {r.activity_id: (r.state, r.amount) for r in ledger_table(spark, table_path).collect()}
     assert again == got
 
 
+def test_ledger_compaction_keeps_the_current_rows(spark):
+    folder = scratch()
+    path = f"{folder}/ledger"
+    v1 = activity(1, 5, "CARD_PAYMENT", "DEBIT", "MONEY", 1, "2022-01-01 00:00:00",
+                  state="PENDING", loaded="2022-01-01 00:00:01")
+    v2 = activity(1, 5, "CARD_PAYMENT", "DEBIT", "MONEY", 1, "2022-01-01 00:00:00",
+                  state="DONE", loaded="2022-01-01 02:00:00")
+    other = activity(2, 5, "CARD_PAYMENT", "DEBIT", "MONEY", 3, "2022-01-01 00:00:00",
+                     loaded="2022-01-01 00:00:01")
+    merge_batch(table(spark, "activities", [v2, other]), 0, path)
+    assert compact_ledger(spark, path) == 0
+    # After the snapshot: a stale copy of 1 arrives late, and a new row 3.
+    late = activity(3, 6, "CARD_PAYMENT", "DEBIT", "MONEY", 4, "2022-01-02 00:00:00",
+                    loaded="2022-01-02 00:00:01")
+    merge_batch(table(spark, "activities", [v1, late]), 1, path)
+    expected = {1: "DONE", 2: "DONE", 3: "DONE"}
+    assert {r.activity_id: r.state for r in ledger_table(spark, path).collect()} == expected
+    assert compact_ledger(spark, path) == 1
+    assert {r.activity_id: r.state for r in ledger_table(spark, path).collect()} == expected
+    assert ledger_table(spark, path).count() == 3
+
+
 def test_card_feed_stream_quarantines_bad_trailer(spark):
     folder = scratch()
     detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})

@@ -1,11 +1,21 @@
-"""Keep a ledger table current from the replication stream.
-
-The table is split into hash buckets of ``activity_id`` (one folder each).
-A micro-batch is reduced to the latest version per activity id, merged
-with the current rows of only the buckets it touches, staged, and written
-back over those buckets.  The merge keeps the version with the latest
-``loaded_at`` (ties broken by the row's other values), so replaying a batch
-leaves the table as it was.
+"""Keep a ledger table current from the replication stream (merge on read).
+
+Layout under ``table``:
+
+- ``deltas/batch_id=N``: one folder per micro-batch holding its latest
+  version per activity id.  A replayed batch (same id, same input)
+  overwrites its own folder, so a restart adds nothing.
+- ``snapshots/upto=N``: a compacted copy, the current version of every
+  activity id as of batch ``N``.
+- ``compactions``: one log row per finished compaction.  Appending it is
+  the commit, so an interrupted compaction is never read.
+
+A micro-batch writes only its own rows, so its cost follows the batch size
+and never rewrites the table.  Reading takes the newest committed snapshot
+and the deltas after it.  Only snapshot rows whose ids appear in those
+deltas are merged again; the rest pass through unshuffled.  The merge keeps
+the version with the latest ``loaded_at`` (ties broken by the row's other
+values), so the order in which versions arrive does not matter.
 """
 
 from __future__ import annotations
@@ -13,13 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from walletlake.schemas import TABLES
 from walletlake.sinks.writers import read_or_none
 
 LEDGER_COLUMNS = ["activity_id", "transaction_id", "user_id", "state", "currency", "amount",
                   "updated_by_id", "createdat", "loaded_at"]
-BUCKET = "bucket"
+LEDGER_SCHEMA = StructType([TABLES["activities"][c] for c in LEDGER_COLUMNS])
+DELTA_SCHEMA = StructType([*LEDGER_SCHEMA.fields, StructField("batch_id", IntegerType())])
 
 
 def latest_per_activity(df: DataFrame, columns=LEDGER_COLUMNS) -> DataFrame:
@@ -30,49 +42,72 @@ def latest_per_activity(df: DataFrame, columns=LEDGER_COLUMNS) -> DataFrame:
                        ).select(*columns)
 
 
-def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("activity_id"), F.lit(buckets)).cast("int"))
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table: str, staging_root: str,
-                buckets: int) -> None:
-    spark = batch.sparkSession
-    incoming = with_bucket(latest_per_activity(batch.select(*LEDGER_COLUMNS)), buckets).persist()
-    try:
-        # The touched buckets are at most ``buckets`` small integers.
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = read_or_none(spark, table)
-        merged = incoming
-        if current is not None:
-            existing = current.where(F.col(BUCKET).isin(*touched)).select(*LEDGER_COLUMNS, BUCKET)
-            merged = existing.unionByName(incoming)
-        merged = with_bucket(latest_per_activity(merged), buckets)
-        staged = f"{staging_root}/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table))
-    finally:
-        incoming.unpersist()
+def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Record one micro-batch: its latest version per activity id (idempotent)."""
+    (latest_per_activity(batch.select(*LEDGER_COLUMNS))
+     .write.mode("overwrite").parquet(f"{table}/deltas/batch_id={batch_id}"))
 
 
 def start_ledger_upsert(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
-                        buckets: int = 64, files_per_batch: int | None = None,
+                        files_per_batch: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(TABLES["activities"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    staging = f"{table}__staging"
     writer = (reader.parquet(landing_dir).writeStream
-              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table, staging, buckets))
+              .foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _last_snapshot(spark: SparkSession, table: str) -> int | None:
+    log = read_or_none(spark, f"{table}/compactions")
+    return None if log is None else log.agg(F.max("upto")).first()[0]
+
+
+def _current(spark: SparkSession, table: str, upto: int | None) -> DataFrame:
+    """Current rows from the newest snapshot and the deltas after it (up to ``upto``)."""
+    snap = _last_snapshot(spark, table)
+    deltas = read_or_none(spark, f"{table}/deltas", DELTA_SCHEMA)
+    if deltas is not None:
+        if snap is not None:
+            deltas = deltas.where(F.col("batch_id") > F.lit(snap))
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
+    snapshot = (None if snap is None else
+                spark.read.schema(LEDGER_SCHEMA).parquet(f"{table}/snapshots/upto={snap}"))
+    if deltas is None:
+        return snapshot if snapshot is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+    recent = latest_per_activity(deltas.select(*LEDGER_COLUMNS))
+    if snapshot is None:
+        return recent
+    ids = recent.select("activity_id")
+    untouched = snapshot.join(ids, "activity_id", "left_anti")
+    touched = snapshot.join(ids, "activity_id", "left_semi")
+    return untouched.unionByName(latest_per_activity(touched.unionByName(recent)))
+
+
 def ledger_table(spark: SparkSession, table: str) -> DataFrame:
-    df = read_or_none(spark, table)
-    if df is None:
-        return spark.createDataFrame([], TABLES["activities"]).select(*LEDGER_COLUMNS)
-    return df.select(*LEDGER_COLUMNS)
+    """The current ledger: one row per activity id."""
+    return _current(spark, table, None).select(*LEDGER_COLUMNS)
+
+
+def compact_ledger(spark: SparkSession, table: str) -> int | None:
+    """Fold every recorded batch into a new snapshot; returns its batch id.
+
+    Batches recorded while compaction runs have higher ids and stay as
+    deltas.  Older snapshots and deltas are left in place and ignored by
+    readers.
+    """
+    deltas = read_or_none(spark, f"{table}/deltas", DELTA_SCHEMA)
+    if deltas is None:
+        return None
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _last_snapshot(spark, table):
+        return upto
+    (_current(spark, table, upto).write.mode("overwrite")
+     .parquet(f"{table}/snapshots/upto={upto}"))
+    (spark.createDataFrame([(upto,)], "upto int").withColumn("compacted_at", F.localtimestamp())
+     .write.mode("append").parquet(f"{table}/compactions"))
+    return upto
