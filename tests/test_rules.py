@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import activity, dec, table, ts
 from walletlake.functions.money import implied_decimal
+from walletlake.functions.timefn import from_epoch_millis
 from walletlake.operators.quality import newer_than
 from walletlake.plans import acquisition, cards, fx, kpis, operations, revenue, users, volume
 
@@ -232,3 +233,10 @@ def test_delivery_times_pairs_nth_request_with_nth_delivery(spark):
             local_day = (r[2] - dt.timedelta(hours=3)).date()
             expected[r[1]] = (d[1], d[2], (d[1].date() - local_day).days)
     assert got == expected
+
+
+def test_epoch_millis_to_whole_seconds(spark):
+    df = spark.createDataFrame([(1646101872999,), (0,), (None,), (-1,)], "ms long")
+    got = [r[0] for r in df.select(from_epoch_millis("ms")).collect()]
+    assert got == [dt.datetime(2022, 3, 1, 2, 31, 12), dt.datetime(1970, 1, 1), None,
+                   dt.datetime(1969, 12, 31, 23, 59, 59)]

@@ -55,3 +55,13 @@ def ts_literal(value) -> Column:
 
 def date_literal(value) -> Column:
     return F.lit(str(value)).cast("date")
+
+
+def from_epoch_millis(c) -> Column:
+    """Epoch milliseconds to a UTC timestamp, truncated to whole seconds.
+
+    Source systems export login and balance times as integer milliseconds;
+    integer division drops the milliseconds, as the finance tables expect.
+    """
+    seconds = F.floor(col_(c).cast("long") / F.lit(1000))
+    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
