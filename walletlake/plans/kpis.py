@@ -31,17 +31,17 @@ PRODUCT_GROUP_NAMES = ["trade_or_card", "any_trade", "purchase", "sale", "autosw
 
 def product_group(name: str) -> Column:
     """Predicate on a ledger row for one product group."""
-    tx = F.col("transaction_type")
-    return {
-        "trade_or_card": tx.isin(*cfg.TRADES_AND_CARD),
-        "any_trade": tx.isin(*cfg.TRADES),
-        "purchase": tx == cfg.PURCHASE,
-        "sale": tx == cfg.SALE,
-        "autoswap": relabel_autoswap() == cfg.AUTOSWAP,
-        "swap": tx == cfg.SWAP,
-        "interest": tx == cfg.INTEREST,
-        "card": tx == cfg.CARD,
-    }[name]
+    rules = {
+        "trade_or_card": lambda tx: tx.isin(*cfg.TRADES_AND_CARD),
+        "any_trade": lambda tx: tx.isin(*cfg.TRADES),
+        "purchase": lambda tx: tx == cfg.PURCHASE,
+        "sale": lambda tx: tx == cfg.SALE,
+        "autoswap": lambda tx: relabel_autoswap() == cfg.AUTOSWAP,
+        "swap": lambda tx: tx == cfg.SWAP,
+        "interest": lambda tx: tx == cfg.INTEREST,
+        "card": lambda tx: tx == cfg.CARD,
+    }
+    return rules[name](F.col("transaction_type"))
 
 
 def country_users(users: DataFrame, country: str | None) -> DataFrame:
