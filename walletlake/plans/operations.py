@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.timefn import local_time
+from walletlake.operators.joins import broadcast_if_small
 from walletlake.session import ensure_checkpoint_dir
 from walletlake.sources.tables import Tables
 
@@ -81,7 +82,7 @@ def global_position(df: DataFrame, order: str | list[str]) -> DataFrame:
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (ranged.join(F.broadcast(offsets), "_pid", "inner")
+    return (ranged.join(broadcast_if_small(offsets), "_pid", "inner")
             .withColumn("position", F.col("_off") + local)
             .drop("_pid", "_mid", "_off"))
 
