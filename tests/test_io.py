@@ -72,6 +72,24 @@ def test_feed_load_skips_loaded_files(spark):
     assert spark.read.parquet(f"{folder}/audit").count() == 1
 
 
+def test_feed_loads_of_new_files_accumulate(spark):
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    day_one = spark.createDataFrame(feed_rows("SETL_20220302_000.txt", [detail], 1, 1), LINE_SCHEMA)
+    both = day_one.unionByName(spark.createDataFrame(
+        feed_rows("SETL_20220303_000.txt", [detail, detail], 2, 100), LINE_SCHEMA))
+    folder = scratch()
+    cards.load_feed(spark, day_one, SETTLEMENT, cards.SETTLEMENT_COLUMNS, f"{folder}/t",
+                    f"{folder}/audit")
+    out = cards.load_feed(spark, both, SETTLEMENT, cards.SETTLEMENT_COLUMNS, f"{folder}/t",
+                          f"{folder}/audit")
+    assert sorted((r.file_name, r.line_no) for r in out.collect()) == [
+        ("SETL_20220302_000.txt", 1), ("SETL_20220303_000.txt", 1), ("SETL_20220303_000.txt", 2)]
+    audit = spark.read.parquet(f"{folder}/audit")
+    assert sorted(r.file_name for r in audit.collect()) == [
+        "SETL_20220302_000.txt", "SETL_20220303_000.txt"]
+    assert audit.select("load_id").distinct().count() == 2
+
+
 def test_feed_load_ignores_a_load_that_failed_before_its_audit(spark):
     detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
     lines = spark.createDataFrame(feed_rows("SETL_20220302_000.txt", [detail], 1, 1), LINE_SCHEMA)
