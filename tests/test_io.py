@@ -179,6 +179,9 @@ def test_ledger_compaction_keeps_the_current_rows(spark):
     assert compact_ledger(spark, path) == 1
     assert {r.activity_id: r.state for r in ledger_table(spark, path).collect()} == expected
     assert ledger_table(spark, path).count() == 3
+    # Nothing new since the last snapshot: compaction records nothing more.
+    assert compact_ledger(spark, path) == 1
+    assert spark.read.parquet(f"{path}/compactions").count() == 2
 
 
 def test_card_feed_stream_quarantines_bad_trailer(spark):
