@@ -96,7 +96,11 @@ def decode_block(data: memoryview, symbol_at: np.ndarray, freq: np.ndarray, firs
 
 def encode_segment(ids: np.ndarray) -> bytes:
     """Token ids (unsigned 32-bit) as the bytes of one segment."""
-    tokens, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)  # ids are smaller than the vocabulary
+    tokens = np.flatnonzero(counts)
+    symbol_of = np.zeros(len(counts), np.uint32)
+    symbol_of[tokens] = np.arange(len(tokens))
+    symbols, counts = symbol_of[ids], counts[tokens]
     if len(ids):
         freq = frequencies(counts)
         first = np.cumsum(freq) - freq
