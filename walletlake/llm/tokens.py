@@ -27,17 +27,19 @@ class ChunkEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
     Strings that look like special tokens are encoded as ordinary text.  The
-    dictionary maps each chunk to its ids behind a space; when it holds
-    ``max_chunks`` chunks, it starts afresh.
+    dictionary maps each chunk to its ids behind a space.  When it holds
+    ``max_chunks`` chunks, it starts afresh, and the chunks it held are looked up
+    once more before they are forgotten the next time.
     """
 
-    def __init__(self, path: str, max_chunks: int = 500_000):
+    def __init__(self, path: str, max_chunks: int = 400_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaces_matter = self.whole("a  b") != self.whole("a b")
         self.max_chunks = max_chunks
+        self.older: dict[str, bytes | None] = {}
         self.pieces: dict[str, bytes] = {}
         # What the byte-pair model sees for each plain Latin letter, and for a space before it.
         self.letters = {ord(c): self.seen(c) for c in LETTERS}
@@ -71,13 +73,16 @@ class ChunkEncoder(dict):
         return ids
 
     def __missing__(self, chunk: str) -> bytes | None:
-        if PLAIN.fullmatch(chunk):
+        if chunk in self.older:
+            ids = self.older[chunk]
+        elif PLAIN.fullmatch(chunk):
             ids = b"".join(map(self.piece, PIECE.findall(" " + chunk)))
         elif self.spaces_matter and (not chunk or chunk[0].isspace()):
             ids = None  # a run of white space is cut by what stands around it
         else:
             ids = self.whole(" " + chunk)
         if len(self) >= self.max_chunks:
+            self.older = dict(self)
             self.clear()
         self[chunk] = ids
         return ids
