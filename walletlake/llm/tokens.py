@@ -32,7 +32,7 @@ class ChunkEncoder(dict):
     once more before they are forgotten the next time.
     """
 
-    def __init__(self, path: str, max_chunks: int = 400_000):
+    def __init__(self, path: str, max_chunks: int = 500_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -59,7 +59,7 @@ class ChunkEncoder(dict):
         """The ids of one run of letters or of punctuation, maybe behind a space."""
         ids = self.pieces.get(piece)
         if ids is None:
-            if piece[-1] in LETTERS:
+            if piece[-1].isalpha():
                 word = piece.translate(self.letters)
                 if piece[0] == " ":
                     word = self.space + word[1:]
@@ -75,6 +75,8 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: str) -> bytes | None:
         if chunk in self.older:
             ids = self.older[chunk]
+        elif chunk.isascii() and chunk.isalpha():
+            ids = self.piece(" " + chunk)
         elif PLAIN.fullmatch(chunk):
             ids = b"".join(map(self.piece, PIECE.findall(" " + chunk)))
         elif self.spaces_matter and (not chunk or chunk[0].isspace()):
@@ -88,9 +90,11 @@ class ChunkEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        head, *chunks = text.split(" ")
+        chunks = text.split(" ")
+        head = chunks.pop(0)
+        first = b"".join(map(self.piece, PIECE.findall(head))) if PLAIN.fullmatch(head) else self.whole(head)
         try:
-            return self.whole(head) + b"".join(map(self.__getitem__, chunks))
+            return first + b"".join(map(self.__getitem__, chunks))
         except TypeError:
             return self.whole(text)
 
