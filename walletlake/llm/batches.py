@@ -7,14 +7,23 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 
 
+STEP_ROWS = 1000  # long texts are turned into Python objects so many at a time
+
+
+def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, STEP_ROWS):
+            yield batch.slice(start, STEP_ROWS)
+
+
 def per_task(prepare: Callable[[], Callable]) -> Callable[[Iterator], Iterator]:
     """A function for ``mapInArrow``: ``prepare()`` runs once per task and returns
-    the step that turns each record batch into one."""
+    the step that turns each small record batch into one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = prepare()
-        for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+        for batch in steps(batches):
+            yield step(batch)
     return run
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.batches import texts
+from walletlake.llm.batches import steps, texts
 
 CLASSES = 64  # class 0 stands for everything between words
 CODES = CLASSES ** 3
@@ -56,7 +56,7 @@ def count_trigrams(rows: DataFrame, labels: list[str], read=None) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(labels), CODES), np.int64)
-        for batch in batches:
+        for batch in steps(batches):
             for text, label in zip(texts(batch, "text"), batch.column("label").to_pylist()):
                 if label in place:
                     np.add.at(total[place[label]], trigrams(read(text) if read else text), 1)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.llm.batches import texts
+from walletlake.llm.batches import steps, texts
 from walletlake.llm.tokens import chunk_encoder
 from walletlake.session import new_run_folder
 
@@ -111,7 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = chunk_encoder(tokenizer).encode
         packer = Packer(TaskContext.get().partitionId(), tiers)
-        for batch in batches:
+        for batch in steps(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
                 ids = encode(text) + end
                 packer.add((doc_id, 0, len(ids) // 4, len(ids) // 4, ids))

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from walletlake.llm.batches import texts
+from walletlake.llm.batches import steps, texts
 from walletlake.llm.tokens import chunk_encoder
 
 MAGIC = b"TOKR"
@@ -161,7 +161,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                    "doc_tokens": lengths.tobytes(), "payload": encode_segment(ids)}
             return pa.RecordBatch.from_pylist([row])
 
-        for batch in batches:
+        for batch in steps(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
                 doc_ids.append(doc_id)
                 waiting.append(encode(text) + end)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.llm.batches import per_task, texts
+from walletlake.llm.batches import per_task, steps, texts
 from walletlake.llm.characters import CLASSES, class_table, count_trigrams, log_probabilities
 
 SAMPLE_ROWS = 20_000  # labelled documents that the lexicon is learned from, at most
@@ -144,7 +144,7 @@ def count_entries(rows: DataFrame, likely, wanted=None) -> dict[str, int]:
     """In how many texts each entry stands; without ``wanted`` only those that reach MIN_TOXIC."""
     def count(batches):
         restorer, found = Restorer(likely.value), Counter()
-        for batch in batches:
+        for batch in steps(batches):
             for text in texts(batch, "text"):
                 own = text_entries(text, restorer)
                 found.update(own & wanted.value if wanted else own)
