@@ -11,7 +11,7 @@ block can be decoded alone and a damaged one is found.
 Layout of a segment, all numbers little-endian:
 
     magic "TOKR" | u32 blocks | u32 bytes of the table | u64 ids
-    per block: u64 first id | u64 place among the block bytes | u32 CRC-32 of its ids
+    per block: u64 first id | u64 place among the block bytes | u32 CRC-32 of its bytes
     zlib: u32 symbols | their u32 token ids, ascending | their u32 frequencies
     per block: u32 ids | u32 lanes | the lanes' u64 states | u32 words to refill them
 
@@ -110,7 +110,7 @@ def encode_segment(ids: np.ndarray) -> bytes:
     directory, blocks, place = [], [], 0
     for start in range(0, len(ids), BLOCK_IDS):
         block = encode_block(symbols[start:start + BLOCK_IDS], freq, first)
-        directory.append(CHECKPOINT.pack(start, place, zlib.crc32(ids[start:start + BLOCK_IDS].astype("<u4"))))
+        directory.append(CHECKPOINT.pack(start, place, zlib.crc32(block)))
         blocks.append(block)
         place += len(block)
     return b"".join([HEADER.pack(MAGIC, len(blocks), len(table), len(ids)), *directory, table, *blocks])
@@ -131,10 +131,10 @@ def decode_segment(data: bytes, only_block: int | None = None) -> np.ndarray:
     places = [place for _, place, _ in directory] + [len(blocks)]
     out = [np.empty(0, np.uint32)]
     for i in range(n_blocks) if only_block is None else [only_block]:
-        ids = tokens[decode_block(blocks[places[i]:places[i + 1]], symbol_at, freq, first)]
-        if zlib.crc32(ids) != directory[i][2]:
+        block = blocks[places[i]:places[i + 1]]
+        if zlib.crc32(block) != directory[i][2]:
             raise ValueError(f"block {i} is damaged: its checksum does not match")
-        out.append(ids)
+        out.append(tokens[decode_block(block, symbol_at, freq, first)])
     return np.concatenate(out)
 
 
