@@ -6,8 +6,11 @@ lines go to a quarantine table; the others are decoded into the
 settlement or authorization table.  Every table is partitioned by the
 micro-batch id and each batch overwrites only its own partition, so
 replaying a batch after a restart (same id, same files) rewrites the same
-rows instead of adding them.  A file already recorded by an earlier batch
-is skipped, so a file landed twice is loaded once.  One partition per batch
+rows instead of adding them.  A file that an earlier batch published is
+skipped, so a file landed twice is loaded once.  The lines of a file that
+fails its trailer count are kept: when more of its lines arrive, or the file
+is delivered again, the new lines are checked alone and then together with
+the kept ones, and the file leaves the quarantine once the count agrees.  One partition per batch
 keeps the number of output folders independent of how many processor files
 a batch carries.
 """
@@ -33,19 +36,31 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _logged_earlier(spark: SparkSession, output_root: str, batch_id: int) -> DataFrame | None:
-    log = read_or_none(spark, f"{output_root}/file_log")
-    if log is None:
-        return None
-    return log.where(F.col("batch_id") != F.lit(batch_id)).select("file_name")
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows that earlier batches wrote to the table at ``path``."""
+    table = read_or_none(spark, path)
+    return None if table is None else table.where(F.col("batch_id") < F.lit(batch_id))
+
+
+def _with_kept_lines(batch: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """Add the kept lines of files that are incomplete in this batch; of equal line numbers the newest stays."""
+    if kept is None:
+        return batch
+    incomplete = file_audit(batch).where(~F.col("count_ok")).select("file_name")
+    newest = kept.join(incomplete, "file_name", "left_semi").groupBy("file_name", "line_no").agg(
+        F.max_by(F.struct(*batch.columns), F.struct("batch_id", "line_id")).alias("line")).select("line.*")
+    older = newest.join(batch.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    return batch.unionByName(older)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
     """Publish one micro-batch of landed lines (idempotent per batch id)."""
-    logged = _logged_earlier(batch.sparkSession, output_root, batch_id)
+    spark = batch.sparkSession
+    batch = batch.select(*TABLES["card_feed_lines"].fieldNames())
+    logged = _earlier(spark, f"{output_root}/file_log", batch_id)
     if logged is not None:
-        batch = batch.join(logged, "file_name", "left_anti")
-    batch = batch.persist()
+        batch = batch.join(logged.where("count_ok"), "file_name", "left_anti")
+    batch = _with_kept_lines(batch, _earlier(spark, f"{output_root}/unfinished_lines", batch_id)).persist()
     try:
         audit = file_audit(batch).persist()
         good = audit.where(F.col("count_ok")).select("file_name")
@@ -56,6 +71,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_root: str) -> None:
                          .select(*AUTHORIZATION_COLUMNS), f"{output_root}/authorizations", batch_id)
         _overwrite_batch(audit.where(~F.col("count_ok")).select(*AUDIT_COLUMNS),
                          f"{output_root}/quarantine", batch_id)
+        _overwrite_batch(batch.join(good, "file_name", "left_anti"), f"{output_root}/unfinished_lines", batch_id)
         _overwrite_batch(audit.select(*AUDIT_COLUMNS), f"{output_root}/file_log", batch_id)
         audit.unpersist()
     finally:
@@ -98,4 +114,10 @@ def ingested_rows(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def quarantined_files(spark: SparkSession, output_root: str) -> DataFrame | None:
-    return read_or_none(spark, f"{output_root}/quarantine")
+    """Files that still fail their trailer count, as the latest batch saw them."""
+    listed = read_or_none(spark, f"{output_root}/quarantine")
+    if listed is None:
+        return None
+    published = read_or_none(spark, f"{output_root}/file_log").where("count_ok")
+    latest = listed.groupBy("file_name").agg(F.max_by(F.struct(*listed.columns), "batch_id").alias("file")).select("file.*")
+    return latest.join(published.select("file_name"), "file_name", "left_anti")

@@ -79,13 +79,8 @@ def _current(spark: SparkSession, table: str, upto: int | None) -> DataFrame:
                 spark.read.schema(LEDGER_SCHEMA).parquet(f"{table}/snapshots/upto={snap}"))
     if deltas is None:
         return snapshot if snapshot is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-    recent = latest_per_activity(deltas.select(*LEDGER_COLUMNS))
-    if snapshot is None:
-        return recent
-    ids = recent.select("activity_id")
-    untouched = snapshot.join(ids, "activity_id", "left_anti")
-    touched = snapshot.join(ids, "activity_id", "left_semi")
-    return untouched.unionByName(latest_per_activity(touched.unionByName(recent)))
+    recent = deltas.select(*LEDGER_COLUMNS)
+    return latest_per_activity(recent if snapshot is None else snapshot.select(*LEDGER_COLUMNS).unionByName(recent))
 
 
 def ledger_table(spark: SparkSession, table: str) -> DataFrame:
