@@ -3,14 +3,20 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import activity, dec, table, ts
 from walletlake.operators.quality import check_nulls
 from walletlake.plans import cards
-from walletlake.sinks.writers import (read_or_none, sink_append_new_keys, sink_checked_publish,
+from walletlake.plans.fx import fx_filled_rates
+from walletlake.plans.operations import missing_wallets
+from walletlake.plans.quotes import export_quote_snapshot
+from walletlake.plans.volume import user_volume_from_tables
+from walletlake.sinks.writers import (read_or_none, sink_append, sink_append_new_keys, sink_checked_publish,
                                       sink_replace_period)
 from walletlake.sources.layouts import SETTLEMENT
+from walletlake.sources.tables import Tables
 from walletlake.streaming.card_feed import (ingest_batch, ingested_rows, quarantined_files,
                                             start_card_feed_ingest)
 from walletlake.streaming.ledger_upsert import (compact_ledger, ledger_table, merge_batch,
@@ -224,3 +230,66 @@ def test_card_feed_batch_replay_changes_nothing(spark):
     ingest_batch(batch, 0, f"{folder}/out")
     assert sorted(ingested_rows(spark, f"{folder}/out").collect()) == first
     assert len(first) == 1
+
+
+def test_card_feed_stream_publishes_a_corrected_file(spark):
+    folder = scratch()
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    name = "SETL_20220302_000.txt"
+    wrong = spark.createDataFrame(feed_rows(name, [detail], 2, 1), LINE_SCHEMA)
+    ingest_batch(wrong, 0, f"{folder}/out")
+    assert [r.file_name for r in quarantined_files(spark, f"{folder}/out").collect()] == [name]
+    right = spark.createDataFrame(feed_rows(name, [detail, detail], 2, 100), LINE_SCHEMA)
+    for _ in range(2):  # the second time as a replay
+        ingest_batch(right, 1, f"{folder}/out")
+        assert sorted(r.line_no for r in ingested_rows(spark, f"{folder}/out").collect()) == [1, 2]
+        assert quarantined_files(spark, f"{folder}/out").count() == 0
+
+
+def test_card_feed_stream_joins_a_file_split_over_batches(spark):
+    folder = scratch()
+    detail = settlement_line({"amount": "00000000010000", "presentation_date": "20220302"})
+    lines = spark.createDataFrame(feed_rows("SETL_20220302_000.txt", [detail] * 3, 3, 1), LINE_SCHEMA)
+    for batch_id, part in enumerate(["line_no < 2", "line_no = 2", "line_no > 2", "line_no > 2"]):
+        ingest_batch(lines.where(part), batch_id, f"{folder}/out")
+        if batch_id == 1:
+            ingest_batch(lines.where(part), batch_id, f"{folder}/out")
+    assert sorted(r.line_no for r in ingested_rows(spark, f"{folder}/out").collect()) == [1, 2, 3]
+    assert quarantined_files(spark, f"{folder}/out").count() == 0
+
+
+def test_append_refuses_columns_that_the_table_lacks(spark):
+    folder = scratch()
+    sink_append(spark.createDataFrame([(1, "a")], "id int, name string"), f"{folder}/t")
+    sink_append(spark.createDataFrame([(2,)], "id int"), f"{folder}/t")
+    with pytest.raises(ValueError, match="city"):
+        sink_append(spark.createDataFrame([(3, "b")], "id int, city string"), f"{folder}/t")
+    assert sorted(spark.read.schema("id int, name string").parquet(f"{folder}/t").collect()) == [(1, "a"), (2, None)]
+
+
+def test_quote_snapshot_rerun_drops_assets_that_are_gone(spark):
+    target = f"{scratch()}/quotes"
+    rows = [{"id": i, "base_currency": c, "quote_currency": "USD", "buy_price": dec(i)} for i, c in ((1, "BTC"), (2, "ETH"))]
+    assert export_quote_snapshot(table(spark, "price_quotes", rows), "2022-03-01T10:15:30", target).count() == 2
+    left = export_quote_snapshot(table(spark, "price_quotes", rows[1:]), "2022-03-01T10:15:59", target)
+    assert [r.asset for r in left.collect()] == ["ETH"]
+
+
+def test_missing_wallets_are_appended_once(spark, sf001):
+    target = f"{scratch()}/wallets"
+    assert missing_wallets(spark, sf001, target=target).count() > 0
+    assert missing_wallets(spark, sf001, target=target).count() == 0
+
+
+def test_filled_rates_are_published_once(spark, sf001):
+    target = f"{scratch()}/rates"
+    first = fx_filled_rates(spark, sf001, target).count()
+    assert first > 0 and fx_filled_rates(spark, sf001, target).count() == first
+
+
+def test_one_month_of_volume_equals_that_month_of_all(spark, sf001):
+    t = Tables(spark, sf001)
+    month = user_volume_from_tables(t, "2022-06-01").orderBy("user_id", "day", "type").collect()
+    every = user_volume_from_tables(t).where("day between '2022-06-01' and '2022-06-30'")
+    assert month and [r[:3] + r[4:] for r in every.orderBy("user_id", "day", "type").collect()] == [r[:3] + r[4:] for r in month]
+    assert sum(r.volume_usd or 0 for r in month) == pytest.approx(every.agg({"volume_usd": "sum"}).first()[0])

@@ -14,7 +14,6 @@ from pyspark.sql.utils import AnalysisException
 from walletlake import config as cfg
 from walletlake.functions.money import signed
 from walletlake.functions.timefn import ts_literal
-from walletlake.operators.joins import broadcast_if_small
 from walletlake.session import new_run_folder
 from walletlake.sources.fixed_width import decode_feed, latin1_text
 from walletlake.sources.layouts import (AUTHORIZATION, AUTHORIZATION_COLUMNS, SETTLEMENT,
@@ -112,7 +111,7 @@ def committed_records(spark: SparkSession, target: str, audit_target: str,
     full = StructType([*schema.fields, StructField("load_id", StringType())])
     committed = spark.read.parquet(audit_target).select("load_id").distinct()
     return (spark.read.schema(full).parquet(target)
-            .join(broadcast_if_small(committed), "load_id", "left_semi")
+            .join(committed, "load_id", "left_semi")
             .selectExpr(*[f"`{f.name}`" for f in schema.fields]))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, mid, reciprocal
 from walletlake.functions.timefn import trunc_ts, ts_literal
-from walletlake.operators.joins import broadcast_if_small
 from walletlake.plans.fx import FX_FILLED_RATES_SQL, filled_rates, latest_rate, observed_rates
 from walletlake.plans.quotes import as_datetime, latest_quotes, time_parts, usd_prices
 from walletlake.session import new_run_folder
@@ -41,7 +40,7 @@ def custody_value(wallets: DataFrame, users: DataFrame, quotes: DataFrame,
     held = (wallets.where((F.col("balance") > 0) & ~F.col("userid").isin(*house_users))
             .join(users.select(F.col("id").alias("userid"),
                                F.col("operation_country").alias("country")), "userid", "inner")
-            .join(broadcast_if_small(prices.withColumnRenamed("asset", "assettypeid")), "assettypeid",
+            .join(prices.withColumnRenamed("asset", "assettypeid"), "assettypeid",
                   "inner"))
     usd = F.when(F.col("inverse"), F.try_divide(as_double("balance"), as_double("price"))).otherwise(
         as_double("balance") * as_double("price"))
@@ -95,7 +94,7 @@ def wallet_values(wallets: DataFrame, quotes: DataFrame, as_of,
     rates = direct.where(F.col("asset") != cfg.PESO).unionByName(peso)
     hour = trunc_ts(ts_literal(as_of), "hour")
     return (wallets.where(~F.col("userid").isin(*excluded_users))
-            .join(broadcast_if_small(rates.withColumnRenamed("asset", "assettypeid")), "assettypeid",
+            .join(rates.withColumnRenamed("asset", "assettypeid"), "assettypeid",
                   "inner")
             .select(F.col("id").alias("wallet_id"), F.col("userid").alias("user_id"),
                     F.col("assettypeid").alias("asset"), F.col("balance").alias("amount"),
@@ -157,7 +156,7 @@ def reconcile(wallets: DataFrame, quotes: DataFrame, house_users=cfg.HOUSE_USERS
         held = held + units(str(h))
     customer = units("customer")
     prices = usd_prices(quotes)
-    out = per_owner.join(broadcast_if_small(prices.withColumnRenamed("asset", "token")), "token", "left")
+    out = per_owner.join(prices.withColumnRenamed("asset", "token"), "token", "left")
     price = F.coalesce(F.col("usd_price"), F.lit(1.0))
     surplus = (held - customer).cast("decimal(38,8)")
     return out.select(

@@ -125,13 +125,23 @@ def fx_observed_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return observed_rates(t.activities, t.crypto_sales, t.crypto_purchases, t.app_users)
 
 
-def fx_filled_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def rates_from_tables(t: Tables) -> DataFrame:
     """Gap-free hourly USD rates from the raw tables."""
-    t = Tables(spark, source_dir)
     observed = observed_rates(t.activities, t.crypto_sales, t.crypto_purchases, t.app_users)
     return filled_rates(observed, t.activities)
 
 
+def fx_filled_rates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the gap-free hourly rates and return the published table.
+
+    Only hours that ``target`` lacks are appended, and only if the new hours pass
+    their checks.  Without a ``target`` the table is new.
+    """
+    target = target or f"{new_run_folder(spark, 'fx_filled_rates')}/rates"
+    publish_new_hours(rates_from_tables(Tables(spark, source_dir)), target, f"{new_run_folder(spark, 'fx_filled_rates')}/staging")
+    return spark.read.parquet(target).select(*RATE_COLUMNS)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 FX_OBSERVED_RATES_SQL = """
 WITH pairs AS (
@@ -244,7 +254,7 @@ def publish_new_hours(rates: DataFrame, target: str, staging: str) -> DataFrame:
 def checked_rates_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish gap-filled rates into a fresh rates table through the checked append."""
     folder = new_run_folder(spark, "checked_rates_publish")
-    return publish_new_hours(fx_filled_rates(spark, source_dir), f"{folder}/rates",
+    return publish_new_hours(rates_from_tables(Tables(spark, source_dir)), f"{folder}/rates",
                              f"{folder}/staging")
 
 

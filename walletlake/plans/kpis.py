@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double
 from walletlake.functions.timefn import day_of, month_of
-from walletlake.operators.joins import broadcast_if_small
 from walletlake.operators.ledger import is_current, is_done, relabel_autoswap
 from walletlake.operators.timeseries import fill_forward_on_spine
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_NET_DAILY_SQL,
@@ -226,7 +225,7 @@ def month_end_custody(ledger: DataFrame, wallets: DataFrame, quotes: DataFrame,
     balances = (current.join(totals, "asset", "left").join(at_close, "asset", "inner")
                 .withColumn("units", F.col("current")
                             - (F.coalesce("all_flows", F.lit(0.0)) - F.col("cum")))
-                .join(broadcast_if_small(prices), "asset", "left"))
+                .join(prices, "asset", "left"))
     per_month = balances.join(closing, "day", "inner").groupBy("month", "day").agg(
         F.sum(F.when(F.col("asset") == cfg.PESO, F.col("units"))).alias("fiat_ars"),
         F.sum(F.when(F.col("asset") != cfg.PESO,

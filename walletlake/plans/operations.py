@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.timefn import local_time
-from walletlake.operators.joins import broadcast_if_small
-from walletlake.session import ensure_checkpoint_dir
+from walletlake.session import ensure_checkpoint_dir, new_run_folder
+from walletlake.sinks.writers import sink_append_new_keys
 from walletlake.sources.tables import Tables
 
 ADDRESS_FIELDS = ["street", "number", "locality", "province", "zip_code"]
@@ -57,9 +57,15 @@ def wallets_to_create(accounts: DataFrame, wallets: DataFrame, currencies: list[
 
 
 def missing_wallets(spark: SparkSession, source_dir: str,
-                    currencies: list[str] | None = None) -> DataFrame:
+                    currencies: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Append the missing wallets to the table of wallets to create at ``target`` and return the new ones.
+
+    A second run against the same ``target`` adds nothing.  By default the table is new.
+    """
     t = Tables(spark, source_dir)
-    return wallets_to_create(t.user_accounts, t.wallets, currencies or DEFAULT_WALLET_CURRENCIES)
+    target = target or f"{new_run_folder(spark, 'missing_wallets')}/wallets"
+    wanted = wallets_to_create(t.user_accounts, t.wallets, currencies or DEFAULT_WALLET_CURRENCIES)
+    return sink_append_new_keys(wanted, target, ["account_id", "asset"])
 
 
 def global_position(df: DataFrame, order: str | list[str]) -> DataFrame:
@@ -82,7 +88,7 @@ def global_position(df: DataFrame, order: str | list[str]) -> DataFrame:
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (ranged.join(broadcast_if_small(offsets), "_pid", "inner")
+    return (ranged.join(offsets, "_pid", "inner")
             .withColumn("position", F.col("_off") + local)
             .drop("_pid", "_mid", "_off"))
 

@@ -15,7 +15,7 @@ from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
 from walletlake.functions.timefn import trunc_ts, ts_literal
 from walletlake.session import new_run_folder
-from walletlake.sinks.writers import sink_partitioned
+from walletlake.sinks.writers import sink_overwrite
 from walletlake.sources.tables import Tables
 
 
@@ -78,18 +78,17 @@ def quote_snapshot(quotes: DataFrame, as_of) -> DataFrame:
         minute.alias("as_of_minute"), *time_parts(minute, True))
 
 
-SNAPSHOT_PARTITIONS = ["year", "month", "day", "hour", "minute", "asset"]
-
-
 def export_quote_snapshot(quotes: DataFrame, as_of, target: str) -> DataFrame:
     """Write the minute snapshot partitioned by time and asset; a rerun replaces it.
 
     Returns that minute's rows read back from the export.
     """
-    sink_partitioned(quote_snapshot(quotes, as_of), target, SNAPSHOT_PARTITIONS)
     minute = as_datetime(as_of).replace(second=0, microsecond=0)
     parts = {"year": minute.year, "month": minute.month, "day": minute.day,
              "hour": minute.hour, "minute": minute.minute}
+    # The whole minute is written anew, so an asset that is no longer quoted goes.
+    folder = "/".join(f"{name}={value}" for name, value in parts.items())
+    sink_overwrite(quote_snapshot(quotes, as_of).drop(*parts), f"{target}/{folder}", ["asset"])
     back = quotes.sparkSession.read.option("basePath", target).parquet(target)
     for name, value in parts.items():
         back = back.where(F.col(name) == F.lit(value))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
 from walletlake.functions.timefn import date_literal, hour_of, month_of
-from walletlake.operators.joins import broadcast_if_small
 from walletlake.operators.ledger import is_settled
 from walletlake.plans.quotes import latest_quotes
 from walletlake.sources.tables import Tables
@@ -73,7 +72,7 @@ def month_flags(ledger: DataFrame, accounts: DataFrame, wallets: DataFrame,
                            .select(F.col("quote_currency").alias("assettypeid"),
                                    reciprocal("buy_price").alias("px"))))
     holdings = (wallets.where(F.col("balance") > 0)
-                .join(broadcast_if_small(prices), "assettypeid", "left")
+                .join(prices, "assettypeid", "left")
                 .groupBy(F.col("userid").alias("user_id"))
                 .agg(month_of(F.min("createdat")).alias("funded_from"),
                      F.sum(as_double("balance") * F.coalesce("px", F.lit(0.0))).alias("usd")))
@@ -166,7 +165,7 @@ def tiers(ledger: DataFrame, purchases: DataFrame, wallets: DataFrame, quotes: D
                .select(F.col("base_currency").alias("assettypeid"), as_double("sell_price").alias("sp")))
     peso_buy = (q.where((F.col("base_currency") == cfg.USD) & (F.col("quote_currency") == cfg.PESO))
                 .agg(F.max(as_double("buy_price"))).scalar())
-    bal = (wallets.join(broadcast_if_small(sell_px), "assettypeid", "left")
+    bal = (wallets.join(sell_px, "assettypeid", "left")
            .withColumn("usd", F.when(F.col("assettypeid") == cfg.PESO,
                                      F.try_divide(as_double("balance"), peso_buy))
                        .otherwise(as_double("balance") * F.col("sp")))

@@ -33,10 +33,12 @@ def sink_overwrite(df: DataFrame, target: str, partition_by: Iterable[str] = ())
 
 
 def sink_append(df: DataFrame, target: str, partition_by: Iterable[str] = ()) -> None:
-    """Append, columns matched by name to the existing table."""
+    """Append, columns matched by name; columns that the table lacks are an error, missing ones become NULL."""
     existing = read_or_none(df.sparkSession, target)
     if existing is not None:
-        df = df.select(*[c for c in existing.columns if c in df.columns])
+        unknown = [c for c in df.columns if c not in existing.columns]
+        if unknown:
+            raise ValueError(f"the table at {target} has no column {', '.join(unknown)}")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
