@@ -12,14 +12,14 @@ def test_page_text(spark):
                "</article><!-- no --><footer>End</footer></body></html>")
     notice = "<div>All prices without tax</div>"
     pages = [(1, "https://a.example/1", article), (2, None, None), (3, "nonsense", ""), (None, "https://a.example/2", "<p>No id")]
-    pages += [(10 + i, f"https://b.example/{i}", f"<body>{notice}<div><p>Story {i}</p><p>goes on</div>") for i in range(6)]
+    pages += [(10 + i, f"https://b.example/{i}", f"<body>{notice}<div><p>Story {i}</p><p>{i} goes on</div>") for i in range(6)]
     pages += [(30, "https://c.example/", f"<body>{notice}<p>Another host"), (1, "https://a.example/1", article)]
     rows = extract_page_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     text = {r.page_id: r.text for r in rows}
     assert len(rows) == len(pages)
     assert text[1] == "A & B\n\nOne two three\n\nFour"
     assert text[2] == text[3] == "" and text[None] == "No id"
-    assert text[12] == "Story 2\n\ngoes on"
+    assert text[12] == "Story 2\n\n2 goes on"
     assert text[30] == "All prices without tax\n\nAnother host"
     assert extract_page_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 

@@ -47,9 +47,9 @@ def identify_language(rows: DataFrame, read=None) -> DataFrame:
     code = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), "^[ ]*([A-Za-z]{2,3})(?![A-Za-z])", 1))
     rows = rows.select(F.col("key").cast("long").alias("key"), "text", code.alias("label"),
                        F.coalesce("host", F.lit("")).alias("host"), F.coalesce("suffix", F.lit("")).alias("suffix"))
-    declared = rows.where("label <> ''").groupBy("label").count()
-    enough = declared.crossJoin(declared.agg((F.sum("count") * MIN_SHARE).alias("least"))).where("count >= least")
-    languages = sorted(row.label for row in enough.select("label").collect())
+    # Codes have two or three letters, so there are less than 20,000 of them.
+    declared = {row.label: row["count"] for row in rows.where("label <> ''").groupBy("label").count().collect()}
+    languages = sorted(label for label, n in declared.items() if n >= MIN_SHARE * sum(declared.values()))
     if not languages:
         return rows.select("key", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"),
                            F.lit(UNKNOWN).alias("text_language"))
