@@ -19,8 +19,6 @@ from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_N
                                     authorization_records, net_daily, settlement_records)
 from walletlake.plans.fx import filled_rates, observed_rates
 from walletlake.plans.quotes import usd_prices
-from walletlake.plans.revenue import _interchange_from_tables
-from walletlake.plans.users import month_categories, month_flags
 from walletlake.plans.volume import VOLUME_DAILY_NET_SQL, daily_net_volume, hourly_volume
 from walletlake.sources.sheets import monthly_rates, official_daily
 from walletlake.sources.tables import Tables
@@ -238,107 +236,48 @@ def kpi_month_end_custody(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_end_custody(t.activities, t.wallets, t.price_quotes)
 
 
-def _volume_columns(daily: DataFrame, day_col: str = "day") -> DataFrame:
-    """Monthly volume and count per type, pivoted into columns."""
-    types = [cfg.PURCHASE, cfg.SALE, cfg.AUTOSWAP, cfg.SWAP, cfg.CARD, "VIRTUAL_DEPOSIT",
-             "VIRTUAL_WITHDRAWAL", "WALLET_TO_BANK", "WALLET_TO_WALLET", cfg.INTEREST]
-    m = daily.withColumn("month", F.trunc(day_col, "month"))
-    aggs = []
-    for t in types:
-        name = t.lower()
-        aggs += [F.sum(F.when(F.col("type") == t, F.col("volume_usd"))).alias(f"volume_{name}"),
-                 F.sum(F.when(F.col("type") == t, F.col("tx_count"))).alias(f"count_{name}")]
-    return m.groupBy("month").agg(*aggs)
-
-
-def _report(base: DataFrame, parts: list[DataFrame], first_month: str | None) -> DataFrame:
-    out = base
-    for part in parts:
-        out = out.join(part, "month", "left")
-    if first_month is not None:
-        out = out.where(F.col("month") >= F.lit(first_month).cast("date"))
-    return out.where(F.col("month").isNotNull())
-
-
-def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select("month", *[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c != "month"])
-
-
-def report_finance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly finance report for Argentina, from 2021-11."""
-    t = Tables(spark, source_dir)
-    country = "ARG"
-    card = (_interchange_from_tables(t, "finance")
-            .groupBy(F.trunc("business_day", "month").alias("month"))
-            .agg(F.sum("revenue_ars").alias("interchange_ars"),
-                 F.sum("revenue_usd").alias("interchange_usd"),
-                 F.sum("total_usd").alias("interchange_total_usd")))
-    hiu = (month_categories(month_flags(t.activities, t.user_accounts, t.wallets, t.price_quotes))
-           .groupBy("month").agg(F.sum("hiu_rtu").alias("hiu_rtu_users")))
-    lines = t.card_feed_lines
-    settlements = (net_daily(settlement_records(lines))
-                   .groupBy(F.trunc("business_day", "month").alias("month"))
-                   .agg(F.sum("ars").alias("settlement_ars"), F.sum("usd").alias("settlement_usd")))
-    parts = [
-        _prefixed(active_users(t.activities, t.app_users, country), "active_"),
-        first_time_users(t.activities, t.app_users, country),
-        _prefixed(activation(t.activities, t.app_users, country)
-                  .withColumnRenamed("cohort_month", "month"), "new_"),
-        _volume_columns(_daily_net(t)),
-        settlements, card, month_end_custody(t.activities, t.wallets, t.price_quotes), hiu,
-    ]
-    return _report(growth(t.user_accounts, t.app_users, t.card_requests, country), parts,
-                   "2021-11-01")
-
-
-def report_finance_brazil(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly finance report for Brazil; house accounts are not new users."""
+def money_flows(ledger: DataFrame) -> DataFrame:
+    """Users who move money in or out per month; sellers count whatever became of their sale."""
+    def done(kind: str, leg: str, currency: str | None = None) -> Column:
+        rule = is_done() & (F.col("transaction_type") == kind) & (F.col("operation_type") == leg)
+        return rule if currency is None else rule & (F.col("currency") == currency)
+
+    figures = {"fiat_in_users": done("VIRTUAL_DEPOSIT", "CREDIT", cfg.PESO),
+               "fiat_out_users": done("VIRTUAL_WITHDRAWAL", "DEBIT", cfg.PESO),
+               "crypto_in_users": done("CASH_IN_CRYPTO", "CREDIT"),
+               "crypto_out_users": done("WALLET_TO_EXTERNAL_CRYPTO_WALLET", "DEBIT"),
+               "sale_users": F.col("transaction_type") == cfg.SALE}
+    # One row of flags per user and month, then a count of users for each flag.
+    flags = ledger.groupBy("user_id", month_of("createdat").alias("month")).agg(
+        *[F.max(F.when(rule, 1)).alias(name) for name, rule in figures.items()])
+    months = flags.groupBy("month").agg(*[F.sum(name).alias(name) for name in figures])
+    return months.where(F.coalesce(*figures).isNotNull())
+
+
+def kpi_money_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly users who move pesos or crypto in and out, and users who sell."""
+    return money_flows(Tables(spark, source_dir).activities)
+
+
+def retention(ledger: DataFrame, users: DataFrame, country: str) -> DataFrame:
+    """Share of each sign-up month's users who trade or pay by card in each later month."""
+    cohort = users.where((F.col("operation_country") == country) & ~F.col("id").isin(*cfg.HOUSE_USERS)).select(
+        F.col("id").alias("user_id"), month_of("createdat").alias("cohort_month"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count("*").alias("cohort_users"))
+    active = ledger.where(is_done() & F.col("transaction_type").isin(*cfg.TRADES_AND_CARD)).select(
+        "user_id", month_of("createdat").alias("month")).distinct()
+    since = F.months_between("month", "cohort_month").cast("int")
+    used = active.join(cohort, "user_id").select("cohort_month", since.alias("months_since")).where(
+        F.col("months_since") >= 0).groupBy("cohort_month", "months_since").agg(F.count("*").alias("active_users"))
+    return used.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def user_retention_monthly(spark: SparkSession, source_dir: str, country: str = "ARG") -> DataFrame:
+    """Monthly retention of a country's users by sign-up month."""
     t = Tables(spark, source_dir)
-    country = "BRA"
-    users = t.app_users.where(~F.col("id").isin(*cfg.HOUSE_USERS))
-    rates = observed_rates(t.activities, t.crypto_sales, t.crypto_purchases, t.app_users)
-    filled = filled_rates(rates, t.activities)
-    hourly = hourly_volume(t.activities, t.app_users, filled, country)
-    daily = hourly.groupBy(F.to_date("hour").alias("day"), "type").agg(
-        F.sum("volume_usd").alias("volume_usd"), F.sum("tx_count").alias("tx_count"))
-    parts = [
-        _prefixed(active_users(t.activities, t.app_users, country), "active_"),
-        first_time_users(t.activities, t.app_users, country)
-        .where(F.col("month") >= F.lit("2022-01-01").cast("date")),
-        _prefixed(activation(t.activities, t.app_users, country)
-                  .withColumnRenamed("cohort_month", "month"), "new_"),
-        _volume_columns(daily),
-        month_end_custody(t.activities, t.wallets, t.price_quotes),
-    ]
-    return _report(growth(t.user_accounts, users, t.card_requests, country), parts, None)
-
-
-def report_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly product report (all KPIs for Argentina), from 2022-01."""
-    t = Tables(spark, source_dir)
-    country = "ARG"
-    rates = observed_rates(t.activities, t.crypto_sales, t.crypto_purchases, t.app_users)
-    gross = hourly_volume(t.activities, t.app_users, rates, country)
-    gross_daily = gross.groupBy(F.to_date("hour").alias("day"), "type").agg(
-        F.sum("volume_usd").alias("volume_usd"), F.sum("tx_count").alias("tx_count"))
-    net_card = (_daily_net(t).where(F.col("type") == cfg.CARD)
-                .groupBy(F.trunc("day", "month").alias("month"))
-                .agg(F.sum("volume_usd").alias("net_card_volume_usd")))
-    settlement_rows = (settlement_records(t.card_feed_lines)
-                       .groupBy(month_of("presentation_date").alias("month"))
-                       .agg(F.count(F.lit(1)).alias("settlement_rows")))
-    parts = [
-        _prefixed(active_users(t.activities, t.app_users, country,
-                               ["trade_or_card", "any_trade", "purchase", "sale", "swap",
-                                "interest", "card"]), "active_"),
-        first_time_users(t.activities, t.app_users, country),
-        _prefixed(activation(t.activities, t.app_users, country)
-                  .withColumnRenamed("cohort_month", "month"), "new_"),
-        _prefixed(product_mix(t.activities, t.app_users, country), "mix_"),
-        _volume_columns(gross_daily), net_card, settlement_rows,
-    ]
-    return _report(growth(t.user_accounts, t.app_users, t.card_requests, country), parts,
-                   "2022-01-01")
+    return retention(t.activities, t.app_users, country)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
@@ -451,3 +390,28 @@ a AS (
 SELECT v.*, s.settlement_ars, s.settlement_usd, a.authorizations
 FROM v LEFT JOIN s USING (month) LEFT JOIN a USING (month)
 """
+
+KPI_MONEY_FLOWS_SQL = """
+WITH a AS (SELECT *, date_trunc('month', createdat)::DATE AS month,
+                  updated_by_id IS NULL AND state = 'DONE' AND user_id NOT IN (1001, 1002, 1003, 1004) AS ok FROM activities),
+f AS (SELECT month,
+    count(DISTINCT user_id) FILTER (ok AND transaction_type = 'VIRTUAL_DEPOSIT' AND operation_type = 'CREDIT' AND currency = 'MONEY') AS a,
+    count(DISTINCT user_id) FILTER (ok AND transaction_type = 'VIRTUAL_WITHDRAWAL' AND operation_type = 'DEBIT' AND currency = 'MONEY') AS b,
+    count(DISTINCT user_id) FILTER (ok AND transaction_type = 'CASH_IN_CRYPTO' AND operation_type = 'CREDIT') AS c,
+    count(DISTINCT user_id) FILTER (ok AND transaction_type = 'WALLET_TO_EXTERNAL_CRYPTO_WALLET' AND operation_type = 'DEBIT') AS d,
+    count(DISTINCT user_id) FILTER (transaction_type = 'CRYPTO_SALE') AS e FROM a GROUP BY month)
+SELECT month, nullif(a, 0) AS fiat_in_users, nullif(b, 0) AS fiat_out_users, nullif(c, 0) AS crypto_in_users,
+       nullif(d, 0) AS crypto_out_users, nullif(e, 0) AS sale_users FROM f WHERE a + b + c + d + e > 0
+"""
+
+USER_RETENTION_MONTHLY_SQL = """
+WITH u AS (SELECT id, date_trunc('month', createdat)::DATE AS cohort_month FROM app_users
+           WHERE operation_country = 'ARG' AND id NOT IN (1001, 1002, 1003, 1004)),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM u GROUP BY 1),
+a AS (SELECT DISTINCT user_id, date_trunc('month', createdat)::DATE AS month FROM activities
+      WHERE updated_by_id IS NULL AND state = 'DONE'
+        AND transaction_type IN ('CRYPTO_PURCHASE', 'CRYPTO_SALE', 'CRYPTO_SWAP', 'CARD_PAYMENT'))
+SELECT cohort_month, datediff('month', cohort_month, month) AS months_since, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM u JOIN a ON a.user_id = u.id JOIN n USING (cohort_month) WHERE month >= cohort_month GROUP BY ALL
+"""

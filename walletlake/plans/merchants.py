@@ -1,36 +1,34 @@
 """Merchant catalogue from the card feeds, canonical names and categories.
 
-Name rules and category lists are small configuration tables; they are
+Name rules come from a hand-kept table, category lists are constants; they are
 turned into one CASE expression each, so classifying merchants needs no
 join, and the first matching rule wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletlake import config as cfg
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, SETTLEMENT_RECORDS_SQL,
                                     authorization_records, settlement_records)
+from walletlake.session import new_run_folder
+from walletlake.sinks.writers import sink_overwrite
 from walletlake.sources.tables import Tables
 
-# (canonical name, substrings of the lower-cased merchant name), in priority order.
-NAME_RULES = [
-    ("FUEL STATION", ["estacion de servicio", "ypf", "shell", "axion"]),
-    ("STREAMFLIX", ["streamflix"]),
-    ("GAMESTORE", ["gamestore", "game store"]),
-    ("AEROLINEA SUR", ["aerolinea sur"]),
-    ("CINE MULTIPLEX", ["cine multiplex", "multiplex"]),
-    ("CAFE", ["cafe ", "cafeteria"]),
-    ("SUPERMARKET", ["supermercado", "super "]),
-    ("PHARMACY", ["farmacia"]),
-]
-
 # Category by brand (canonical name), checked before the category code lists.
 BRAND_CATEGORIES = [
-    ("ENTERTAINMENT", ["STREAMFLIX", "CINE MULTIPLEX", "GAMESTORE"]),
+    ("ENTERTAINMENT", ["STREAMFLIX", "MUSICBOX", "GAMESTORE"]),
     ("TRAVEL", ["AEROLINEA SUR"]),
-    ("FUEL", ["FUEL STATION"]),
+    ("TRANSPORT", ["RIDEGO"]),
+    ("FOOD", ["DELIVERY YA", "OTROS - CAFES"]),
+    ("GROCERIES", ["OTROS - SUPERMERCADOS"]),
+    ("HEALTH", ["OTROS - FARMACIAS"]),
+    ("FUEL", ["OTROS - ESTACIONES DE SERVICIO"]),
 ]
 
 # Category by merchant category code; the first list holding the code wins.
@@ -40,9 +38,10 @@ MCC_CATEGORIES = [
     ("FUEL", ["5541", "5542"]),
     ("TRAVEL", ["4511", "4111", "4121", "7011"]),
     ("TRANSPORT", ["4121", "4131"]),
-    ("ENTERTAINMENT", ["7832", "7841", "5816", "4899"]),
+    ("ENTERTAINMENT", ["7832", "7841", "5815", "5816", "4899"]),
     ("HEALTH", ["5912", "8011", "8062"]),
-    ("SHOPPING", ["5311", "5651", "5691", "5732"]),
+    ("SHOPPING", ["5311", "5651", "5691", "5732", "5942"]),
+    ("SERVICES", ["7210", "7211", "7216"]),
 ]
 
 OTHER = "OTHER"
@@ -61,28 +60,86 @@ def merchant_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return merchants_seen(settlement_records(lines), authorization_records(lines))
 
 
-def canonical_name(name: Column, rules=NAME_RULES) -> Column:
-    """First rule whose substring the lower-cased name contains; else the upper-cased name."""
-    lowered = F.lower(name)
-    out = F.upper(name)
-    for canonical, needles in reversed(rules):
-        matches = None
-        for needle in needles:
-            cond = lowered.contains(F.lit(needle))
-            matches = cond if matches is None else matches | cond
-        out = F.when(matches, F.lit(canonical)).otherwise(out)
-    return out
+def ordered_rules(rules: DataFrame) -> DataFrame:
+    """Hand-kept name rules as one clean row per (rule, kind, text), numbered in the order they apply.
+
+    Texts are lower-cased, and empty and repeated ones dropped; a rule that has no
+    text to include or to equal is dropped.
+    """
+    texts = None
+    for kind in ("contains", "excludes", "equals"):
+        part = rules.select("rule_id", "priority", "merchant", F.lit(kind).alias("kind"),
+                            F.explode(F.array_distinct(F.transform(kind, F.lower))).alias("text"))
+        texts = part if texts is None else texts.unionByName(part)
+    texts = texts.where("text <> ''")
+    # One row per rule of a hand-kept table.
+    order = texts.where("kind <> 'excludes'").select("rule_id", "priority").distinct().select(
+        "rule_id", F.row_number().over(Window.orderBy("priority", "rule_id")).cast("long").alias("rule_order"))
+    return texts.join(order, "rule_id").select("rule_order", "rule_id", "merchant", "kind", "text")
+
+
+def merchant_rules_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the clean rules to ``target`` (by default a new table) and return them."""
+    target = target or f"{new_run_folder(spark, 'merchant_rules')}/rules"
+    sink_overwrite(ordered_rules(Tables(spark, source_dir).read("merchant_rules")), target)
+    return spark.read.parquet(target)
+
+
+def canonical_name(name: Column, rules: DataFrame) -> Column:
+    """The merchant of the first rule that the lower-cased name fits; else the upper-cased name.
 
+    A name fits if it equals a text, or includes one and none of the excluded ones.
+    The rules are a small hand-kept table and become one CASE expression.
+    """
+    by_rule: dict[int, dict] = {}
+    for row in rules.collect():
+        rule = by_rule.setdefault(row.rule_order, {"merchant": row.merchant, "contains": [], "excludes": [], "equals": []})
+        rule[row.kind].append(row.text)
+    lowered, out = F.lower(name), F.upper(name)
 
-def normalize(merchants: DataFrame, rules=NAME_RULES) -> DataFrame:
+    def includes(texts: list[str]) -> Column:
+        return reduce(or_, [lowered.contains(F.lit(text)) for text in texts], F.lit(False))
+
+    for _, rule in sorted(by_rule.items(), reverse=True):
+        fits = lowered.isin(rule["equals"]) | includes(rule["contains"]) & ~includes(rule["excludes"])
+        out = F.when(fits, F.lit(rule["merchant"])).otherwise(out)
+    return F.when(name.isNotNull(), out)
+
+
+def normalize(merchants: DataFrame, rules: DataFrame) -> DataFrame:
     return merchants.withColumn("canonical_name", canonical_name(F.col("name"), rules))
 
 
 def merchant_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
-    return normalize(merchant_catalog(spark, source_dir)).select(
+    """Every merchant of the card feeds with its canonical name."""
+    return normalize(merchant_catalog(spark, source_dir), merchant_rules_table(spark, source_dir)).select(
         "code", "name", "mcc", "canonical_name")
 
 
+def spend_by_merchant(settlements: DataFrame, rules: DataFrame) -> DataFrame:
+    """Monthly signed card spend, settlements and refunds per canonical merchant."""
+    refund = F.coalesce(F.col("compensation_sign") == "-", F.lit(False))
+    amount = F.when(refund, -F.col("amount")).otherwise(F.col("amount"))
+
+    def spent(currency: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("currency_code") == currency, amount)), F.lit(0)).cast("decimal(38,4)")
+
+    # Names are matched once per distinct name and month, not once per settlement.
+    per_name = settlements.where("presentation_date IS NOT NULL").groupBy(
+        F.trunc(F.date_sub("presentation_date", 1), "month").alias("month"), F.rtrim("merchant_name").alias("name")).agg(
+        spent(cfg.CARD_PESO_CODE).alias("ars"), spent(cfg.CARD_DOLLAR_CODE).alias("usd"),
+        F.count("*").alias("settlements"), F.count_if(refund).alias("refunds"))
+    return per_name.groupBy("month", canonical_name(F.col("name"), rules).alias("merchant")).agg(
+        *[F.sum(c).cast("decimal(38,4)").alias(c) for c in ("ars", "usd")],
+        *[F.sum(c).alias(c) for c in ("settlements", "refunds")])
+
+
+def merchant_spend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly card spend and refunds per canonical merchant."""
+    t = Tables(spark, source_dir)
+    return spend_by_merchant(settlement_records(t.card_feed_lines), merchant_rules_table(spark, source_dir))
+
+
 def category(canonical: Column, mcc: Column, brands=BRAND_CATEGORIES,
              codes=MCC_CATEGORIES) -> Column:
     out = F.lit(OTHER)
@@ -93,9 +150,9 @@ def category(canonical: Column, mcc: Column, brands=BRAND_CATEGORIES,
     return out
 
 
-def categorize(merchants: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def categorize(merchants: DataFrame, rules: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Canonical name and category per merchant; merchants already in ``known`` skipped."""
-    named = normalize(merchants)
+    named = normalize(merchants, rules)
     if known is not None:
         named = named.join(known.select("code").distinct(), "code", "left_anti")
     return named.select("code", "canonical_name", "mcc",
@@ -103,7 +160,7 @@ def categorize(merchants: DataFrame, known: DataFrame | None = None) -> DataFram
 
 
 def merchant_categorize(spark: SparkSession, source_dir: str) -> DataFrame:
-    return categorize(merchant_catalog(spark, source_dir))
+    return categorize(merchant_catalog(spark, source_dir), merchant_rules_table(spark, source_dir))
 
 
 MERCHANT_CATALOG_SQL = f"""

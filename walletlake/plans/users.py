@@ -12,7 +12,7 @@ from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
 from walletlake.functions.timefn import date_literal, hour_of, month_of
 from walletlake.operators.ledger import is_settled
-from walletlake.plans.quotes import latest_quotes
+from walletlake.plans.quotes import latest_quotes, usd_prices
 from walletlake.sources.tables import Tables
 
 
@@ -65,12 +65,8 @@ def month_flags(ledger: DataFrame, accounts: DataFrame, wallets: DataFrame,
         F.lit(1).alias("login")))
     kyc = (accounts.where(F.col("state") == "ENABLED")
            .select(F.col("owner_id").alias("user_id")).distinct().withColumn("kyc", F.lit(1)))
-    q = latest_quotes(quotes)
-    prices = (q.where(F.col("quote_currency") == cfg.USD)
-              .select(F.col("base_currency").alias("assettypeid"), as_double("buy_price").alias("px"))
-              .unionByName(q.where((F.col("base_currency") == cfg.USD))
-                           .select(F.col("quote_currency").alias("assettypeid"),
-                                   reciprocal("buy_price").alias("px"))))
+    # One price for each asset, also for one that is quoted both ways.
+    prices = usd_prices(latest_quotes(quotes)).select(F.col("asset").alias("assettypeid"), F.col("usd_price").alias("px"))
     holdings = (wallets.where(F.col("balance") > 0)
                 .join(prices, "assettypeid", "left")
                 .groupBy(F.col("userid").alias("user_id"))
@@ -143,8 +139,7 @@ def tiers(ledger: DataFrame, purchases: DataFrame, wallets: DataFrame, quotes: D
     crypto_px = purchases.groupBy(hour_of("created_at").alias("hour"),
                                   F.col("purchase_currency").alias("currency")).agg(
         as_double(F.avg("purchase_price_amount")).alias("px"))
-    peso_px = (purchases.where(F.col("spending_money_currency") == cfg.PESO)
-               .groupBy(hour_of("created_at").alias("hour"))
+    peso_px = (purchases.groupBy(hour_of("created_at").alias("hour"))
                .agg(F.avg(reciprocal("usd_price_in_spending_fiat_currency")).alias("px"))
                .withColumn("currency", F.lit(cfg.PESO)))
     prices = crypto_px.where(F.col("currency") != cfg.PESO).unionByName(peso_px)
@@ -234,7 +229,7 @@ px AS (
     SELECT date_trunc('hour', created_at), 'MONEY',
            avg(CASE WHEN usd_price_in_spending_fiat_currency <> 0
                     THEN 1.0 / CAST(usd_price_in_spending_fiat_currency AS DOUBLE) END)
-    FROM crypto_purchases WHERE spending_money_currency = 'MONEY' GROUP BY 1),
+    FROM crypto_purchases GROUP BY 1),
 priced AS (SELECT r.*, CAST(r.amount AS DOUBLE) * px.px AS usd
            FROM rows r JOIN px ON px.hour = r.hour AND px.currency = r.currency),
 vol AS (
