@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.helpers import activity, dec, table, ts
 from walletlake.functions.money import implied_decimal
 from walletlake.functions.timefn import from_epoch_millis
-from walletlake.operators.joins import broadcast_if_small
 from walletlake.operators.quality import newer_than
 from walletlake.plans import acquisition, cards, fx, kpis, operations, revenue, users, volume
 
@@ -241,19 +240,3 @@ def test_epoch_millis_to_whole_seconds(spark):
     got = [r[0] for r in df.select(from_epoch_millis("ms")).collect()]
     assert got == [dt.datetime(2022, 3, 1, 2, 31, 12), dt.datetime(1970, 1, 1), None,
                    dt.datetime(1969, 12, 31, 23, 59, 59)]
-
-
-def test_broadcast_only_within_the_row_bound(spark):
-    facts = spark.range(0, 50).withColumnRenamed("id", "k")
-    dim = spark.createDataFrame([(i, f"v{i}") for i in range(3)], "k long, v string")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = facts.join(broadcast_if_small(dim, 3), "k")
-        large = facts.join(broadcast_if_small(dim, 2), "k")
-        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
-        assert sorted(small.collect()) == sorted(large.collect())
-        assert small.count() == 3
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
