@@ -16,6 +16,7 @@ LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and len
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"  # ASCII without the apostrophe, which joins contractions
 PLAIN = re.compile(rf"[{LETTERS}{PUNCTUATION}](?:[{LETTERS}{PUNCTUATION}]|\n(?=[{LETTERS}{PUNCTUATION}]))*")
 PIECE = re.compile(rf" ?[{LETTERS}]+| ?[{PUNCTUATION}]+|\n")
+WORD_AND_MARKS = re.compile(rf"([{LETTERS}]+)([{PUNCTUATION}]*)")
 
 
 def default_tokenizer(name: str) -> str:
@@ -32,7 +33,7 @@ class ChunkEncoder(dict):
     once more before they are forgotten the next time.
     """
 
-    def __init__(self, path: str, max_chunks: int = 500_000):
+    def __init__(self, path: str, max_chunks: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -77,6 +78,8 @@ class ChunkEncoder(dict):
             ids = self.older[chunk]
         elif chunk.isascii() and chunk.isalpha():
             ids = self.piece(" " + chunk)
+        elif match := WORD_AND_MARKS.fullmatch(chunk):
+            ids = self.piece(" " + match[1]) + (self.piece(match[2]) if match[2] else b"")
         elif PLAIN.fullmatch(chunk):
             ids = b"".join(map(self.piece, PIECE.findall(" " + chunk)))
         elif self.spaces_matter and (not chunk or chunk[0].isspace()):
