@@ -12,7 +12,7 @@ import pandas as pd
 
 RAW_TABLES = ("app_users", "user_accounts", "activities", "crypto_purchases", "crypto_sales",
               "trade_fees", "wallets", "price_quotes", "card_requests", "card_feed_lines",
-              "attribution_events", "fx_sheet_rows", "balance_history", "broker_deals")
+              "attribution_events", "fx_sheet_rows", "balance_history", "broker_deals", "ad_spend")
 
 
 def data_dir(scale: str) -> str:

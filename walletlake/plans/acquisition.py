@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from walletlake.functions.money import as_double
 from walletlake.functions.timefn import hour_of, local_time, month_of, week_of
 from walletlake.operators.ledger import is_done
+from walletlake.plans.fx import filled_rates, observed_rates
+from walletlake.plans.revenue import REVENUE_BY_USER_SQL, revenue_by_user
 from walletlake.sources.tables import Tables
 
 INSTALL = "install"
@@ -249,6 +251,98 @@ def monthly_source_cost(events: DataFrame, users: DataFrame, monthly_cost: DataF
                     (F.col("media_cost") / F.col("kyc_users")).alias("cost_per_kyc"), "gift_usd"))
 
 
+def amount_from_text(text: str) -> Column:
+    """A number kept as text; anything else counts as 0."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), trimmed.cast("double")).otherwise(F.lit(0.0))
+
+
+def channel_spend(ad_spend: DataFrame, retargeting: bool = False) -> DataFrame:
+    """(week, source, spend) of the campaigns that win new users, or of those that win users back."""
+    again = (F.col("media_source").isin(*RETARGETING_NETWORKS)
+             | F.coalesce(F.lower("campaign").contains(RETARGETING_CAMPAIGN_MARKER), F.lit(False)))
+    return (ad_spend.where(again if retargeting else ~again)
+            .groupBy("week", source_name(F.col("media_source")).alias("source"))
+            .agg(F.sum(amount_from_text("total_cost")).alias("spend")))
+
+
+class CohortCosts:
+    """Acquisition costs of the cohorts that are complete at ``as_of`` (by default the day of the latest event).
+
+    Sign-ups follow an install for up to five weeks and users come back within two, so
+    younger cohorts would look too dear.
+    """
+
+    def __init__(self, t: Tables, as_of=None):
+        self.events, self.ad_spend, self.tables = t.attribution_events, t.read("ad_spend"), t
+        latest = self.events.agg(F.max(local_time("event_time"))).scalar() if as_of is None else F.lit(str(as_of)).cast("date")
+        self.week = week_of(latest)
+
+    def complete(self, costs: DataFrame, weeks: int) -> DataFrame:
+        return costs.where(F.col("week") <= F.date_sub(self.week, 7 * weeks))
+
+    def signup(self) -> DataFrame:
+        return self.complete(signup_cost(self.events, channel_spend(self.ad_spend)), 5)
+
+    def retargeting(self) -> DataFrame:
+        return self.complete(retargeting_cost(self.events, channel_spend(self.ad_spend, retargeting=True)), 2)
+
+    def kyc(self) -> DataFrame:
+        return kyc_cost(self.events, channel_spend(self.ad_spend))
+
+    def gifts(self) -> DataFrame:
+        t = self.tables
+        rates = filled_rates(observed_rates(t.activities, t.crypto_sales, t.crypto_purchases, t.app_users), t.activities)
+        return gift_values(t.activities, rates)
+
+
+def cac_signup(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Media cost per signed-up user of each complete weekly cohort."""
+    return CohortCosts(Tables(spark, source_dir), as_of).signup()
+
+
+def cac_retargeting(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Retargeting cost per user won back, for each complete weekly cohort."""
+    return CohortCosts(Tables(spark, source_dir), as_of).retargeting()
+
+
+def cac_kyc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Media cost per user who passed the identity check."""
+    return CohortCosts(Tables(spark, source_dir)).kyc()
+
+
+def cac_per_user(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Media, retargeting and gift cost of each user."""
+    costs = CohortCosts(Tables(spark, source_dir), as_of)
+    return cost_per_user(costs.signup(), costs.kyc(), costs.retargeting(), costs.gifts())
+
+
+def cac_monthly_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly media and gift cost of users who passed the identity check, by source."""
+    costs = CohortCosts(Tables(spark, source_dir))
+    monthly = channel_spend(costs.ad_spend).select(F.trunc("week", "month").alias("month"), "source", F.col("spend").alias("cost"))
+    return monthly_source_cost(costs.events, costs.tables.app_users, monthly, costs.gifts())
+
+
+def payback(sources: DataFrame, ad_spend: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Spend, sign-ups and fee revenue per source and sign-up month, and the share of the spend that came back."""
+    earned = revenue.groupBy("user_id").agg(F.sum("total").alias("revenue_usd"))
+    users = sources.select("user_id", "source", month_of(local_time("signup_time")).alias("month")).join(
+        earned, "user_id", "left").groupBy("source", "month").agg(
+        F.count("*").alias("signups"), F.sum("revenue_usd").alias("revenue_usd"))
+    spent = ad_spend.groupBy(source_name(F.col("media_source")).alias("source"), month_of("week").alias("month")).agg(
+        F.sum(amount_from_text("total_cost")).alias("spend_usd"))
+    both = users.join(spent, ["source", "month"], "full").fillna(0, ["signups", "spend_usd", "revenue_usd"])
+    return both.select("source", "month", "signups", "spend_usd", "revenue_usd",
+                       F.try_divide("revenue_usd", "spend_usd").alias("payback"))
+
+
+def channel_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each channel's spend its users have paid back in fees."""
+    t = Tables(spark, source_dir)
+    return payback(acquisition_sources(t.attribution_events), t.read("ad_spend"), revenue_by_user(spark, source_dir))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 _INSTALL_SOURCE_SQL = """
 SELECT appsflyer_id, arg_min(coalesce(media_source, af_prt),
@@ -289,3 +383,16 @@ SELECT s.user_id, s.appsflyer_id, s.platform, {_source_name_sql("i.raw_source")}
        s.install_time, s.signup_time, k.kyc_time
 FROM s LEFT JOIN ({_INSTALL_SOURCE_SQL}) i USING (appsflyer_id) LEFT JOIN k USING (appsflyer_id)
 """
+
+CHANNEL_PAYBACK_SQL = f"""
+WITH r AS (SELECT user_id, sum(total) AS usd FROM ({REVENUE_BY_USER_SQL}) GROUP BY 1),
+u AS (SELECT source, CAST(date_trunc('month', signup_time - INTERVAL 3 HOUR) AS DATE) AS month,
+             count(*) AS signups, sum(usd) AS usd
+      FROM ({USER_ACQUISITION_SOURCE_SQL}) LEFT JOIN r USING (user_id) GROUP BY ALL),
+s AS (SELECT {_source_name_sql("media_source")} AS source, CAST(date_trunc('month', week) AS DATE) AS month,
+             sum(coalesce(TRY_CAST(trim(total_cost) AS DOUBLE), 0)) AS spend
+      FROM ad_spend GROUP BY ALL)
+SELECT source, month, coalesce(signups, 0) AS signups, coalesce(spend, 0) AS spend_usd,
+       coalesce(usd, 0) AS revenue_usd, CASE WHEN spend <> 0 THEN coalesce(usd, 0) / spend END AS payback
+FROM u FULL JOIN s USING (source, month)
+"""

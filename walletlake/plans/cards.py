@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -15,6 +15,7 @@ from walletlake import config as cfg
 from walletlake.functions.money import signed
 from walletlake.functions.timefn import ts_literal
 from walletlake.session import new_run_folder
+from walletlake.sinks.writers import read_csv_export, sink_csv
 from walletlake.sources.fixed_width import decode_feed, latin1_text
 from walletlake.sources.layouts import (AUTHORIZATION, AUTHORIZATION_COLUMNS, SETTLEMENT,
                                         SETTLEMENT_COLUMNS, Layout)
@@ -34,6 +35,12 @@ def authorization_records(lines: DataFrame, columns=AUTHORIZATION_COLUMNS) -> Da
     return decode_feed(lines, AUTHORIZATION, columns).selectExpr(*[f"`{c}`" for c in columns])
 
 
+def business_date() -> Column:
+    """The date after the first underscore of ``file_name``, NULL if there is none."""
+    digits = F.regexp_extract("file_name", r"^[^_]*_([0-9]{8})", 1)
+    return F.try_to_timestamp(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")).cast("date")
+
+
 def file_audit(lines: DataFrame) -> DataFrame:
     """One row per landed file: feed, business date, detail count and trailer check.
 
@@ -54,11 +61,9 @@ def file_audit(lines: DataFrame) -> DataFrame:
     trailer_count = F.when(trailer_digits.rlike("^[0-9]{9}$"), trailer_digits.cast("long"))
     detail = (F.col("distinct_lines") - F.col("has_header")
               - F.when(F.col("last_line") != 0, F.lit(1)).otherwise(F.lit(0)))
-    file_day = F.regexp_extract("file_name", r"^[^_]*_([0-9]{8})", 1)
     return per_file.select(
         "file_name", "feed",
-        F.try_to_timestamp(F.nullif(file_day, F.lit("")), F.lit("yyyyMMdd")).cast("date")
-        .alias("file_date"),
+        business_date().alias("file_date"),
         detail.cast("long").alias("detail_rows"),
         trailer_count.alias("trailer_count"),
         (F.coalesce(F.col("header").startswith("0"), F.lit(False))
@@ -213,6 +218,33 @@ def card_settlement_net_daily(spark: SparkSession, source_dir: str) -> DataFrame
     return net_daily(settlement_records(Tables(spark, source_dir).card_feed_lines))
 
 
+EXPORT_COLUMNS = ["file_name", "line_no", "merchant_name", "amount", "currency_code", "request_id"]
+
+
+def export_feeds_csv(lines: DataFrame, target: str) -> DataFrame:
+    """Write the decoded records of ``lines`` as CSV under ``feed=.../file_date=...`` and read them back.
+
+    A day's folder is replaced as a whole, so ``lines`` must hold all files of the
+    days in it.  Files without a date in their name share one folder per feed.
+    """
+    feeds = {SETTLEMENT.name: settlement_records(lines, EXPORT_COLUMNS),
+             AUTHORIZATION.name: authorization_records(lines, EXPORT_COLUMNS)}
+    settled, authorized = [
+        records.select(F.lit(feed).alias("feed"), business_date().alias("file_date"), *EXPORT_COLUMNS)
+        .withColumn("amount", F.col("amount").cast("decimal(38,4)")) for feed, records in feeds.items()]
+    rows = settled.unionByName(authorized)
+    sink_csv(rows, target, ["feed", "file_date"])
+    # The folders' columns come last in the files' schema.
+    columns = [*EXPORT_COLUMNS, "feed", "file_date"]
+    return read_csv_export(lines.sparkSession, target, rows.select(columns).schema).select(rows.columns)
+
+
+def card_feed_csv_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Export all card feed files as CSV under dated paths; returns the exported rows as read back."""
+    return export_feeds_csv(Tables(spark, source_dir).card_feed_lines,
+                            target or new_run_folder(spark, "card-feed-csv"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 # DuckDB shows a BLOB's non-ASCII and quote bytes as \xNN escapes; mapping
 # each back to its character gives the Latin-1 text with offsets intact.
@@ -341,3 +373,15 @@ SELECT presentation_date - INTERVAL 1 DAY AS business_day,
 FROM ({SETTLEMENT_RECORDS_SQL}) s WHERE presentation_date IS NOT NULL
 GROUP BY 1
 """
+
+CARD_FEED_CSV_EXPORT_SQL = f"""
+WITH r AS (
+    SELECT 'settlement' AS feed, file_name, line_no, merchant_name, CAST(amount AS DECIMAL(38,4)) AS amount,
+           currency_code, request_id FROM ({SETTLEMENT_RECORDS_SQL})
+    UNION ALL
+    SELECT 'authorization', file_name, line_no, merchant_name, CAST(amount AS DECIMAL(38,4)),
+           currency_code, request_id FROM ({AUTHORIZATION_RECORDS_SQL}))
+SELECT feed, CAST(try_strptime(nullif(regexp_extract(file_name, '^[^_]*_([0-9]{{8}})', 1), ''), '%Y%m%d') AS DATE) AS file_date,
+       file_name, line_no, merchant_name, amount, currency_code, request_id
+FROM r
+"""

@@ -15,6 +15,7 @@ from walletlake.functions.money import as_double
 from walletlake.functions.timefn import day_of, month_of
 from walletlake.operators.ledger import is_current, is_done, relabel_autoswap
 from walletlake.operators.timeseries import fill_forward_on_spine
+from walletlake.plans.acquisition import KYC_EVENTS, SIGNUP
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_NET_DAILY_SQL,
                                     authorization_records, net_daily, settlement_records)
 from walletlake.plans.fx import filled_rates, observed_rates
@@ -113,19 +114,22 @@ def kpi_first_time_users(spark: SparkSession, source_dir: str, country: str = "A
 ACTIVATION_GROUPS = ["trade_or_card", "any_trade", "purchase", "sale", "swap", "interest", "card"]
 
 
-def within_days_of_signup(days: int = 30) -> Column:
-    """The ledger row is at most ``days`` after the user was created (no lower bound)."""
-    return F.col("createdat") <= F.col("user_created") + F.make_dt_interval(F.lit(days))
+def within_days_of_signup(days: int = 30, time: str = "createdat") -> Column:
+    """``time`` is at most ``days`` after the user was created (no lower bound)."""
+    return F.col(time) <= F.col("user_created") + F.make_dt_interval(F.lit(days))
 
 
 def activation(ledger: DataFrame, users: DataFrame, country: str, days: int = 30) -> DataFrame:
-    """Per sign-up month, users who used each product within ``days`` of sign-up."""
-    cohort = country_users(users, country)
-    counted = (ledger.where(is_current() & (F.col("state") == "DONE"))
-               .join(cohort, "user_id", "inner").where(within_days_of_signup(days)))
-    used = users_per_period(counted, month_of("user_created"), "cohort_month", ACTIVATION_GROUPS)
-    months = cohort.select(month_of("user_created").alias("cohort_month")).distinct()
-    return months.join(used, "cohort_month", "left")
+    """Per sign-up month, users who used each product within ``days`` of sign-up.
+
+    Use before sign-up counts too, so a user's first use of each product decides, and
+    the ledger is reduced to one row per user before it meets the users.
+    """
+    first_use = ledger.where(is_current() & (F.col("state") == "DONE")).groupBy("user_id").agg(
+        *[F.min(F.when(product_group(g), F.col("createdat"))).alias(g) for g in ACTIVATION_GROUPS])
+    cohort = country_users(users, country).join(first_use, "user_id", "left")
+    return cohort.groupBy(month_of("user_created").alias("cohort_month")).agg(
+        *[F.nullif(F.count_if(within_days_of_signup(days, g)), F.lit(0)).alias(g) for g in ACTIVATION_GROUPS])
 
 
 def kpi_activation_30d(spark: SparkSession, source_dir: str, country: str = "ARG") -> DataFrame:
@@ -280,6 +284,35 @@ def user_retention_monthly(spark: SparkSession, source_dir: str, country: str =
     return retention(t.activities, t.app_users, country)
 
 
+def kyc_and_cards(events: DataFrame, requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Users who ask for and pass the identity check, and cards requested and activated, per month.
+
+    Signing up asks for the check.  A user counts in the month of the first such event,
+    a card in the month of its first request; it is active if its account is enabled.
+    """
+    user = F.coalesce("customer_user_id", "appsflyer_id")
+
+    def first_events(names: tuple[str, ...], name: str) -> DataFrame:
+        first = events.where(F.col("event_name").isin(*names)).groupBy(user.alias("user")).agg(F.min("event_time").alias("at"))
+        return first.groupBy(month_of("at").alias("month")).agg(F.count("*").alias(name))
+
+    enabled = accounts.where(F.col("state") == "ENABLED").select(F.col("id").alias("user_account_id"), F.lit(True).alias("enabled"))
+    cards = (requests.join(enabled, "user_account_id", "left").groupBy("card_account_id")
+             .agg(F.min("created_at").alias("at"), F.bool_or("enabled").alias("enabled"))
+             .groupBy(month_of("at").alias("month"))
+             .agg(F.count("*").alias("cards_requested"), F.count_if("enabled").alias("cards_activated")))
+    months = first_events((SIGNUP,), "kyc_requested").join(first_events(KYC_EVENTS, "kyc_validated"), "month", "full").join(
+        cards, "month", "full").fillna(0)
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+    return months.select("*", *[F.sum(c).over(running).alias(f"cumulative_{c}") for c in months.columns if c != "month"])
+
+
+def kpi_kyc_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and cumulative identity checks and cards."""
+    t = Tables(spark, source_dir)
+    return kyc_and_cards(t.attribution_events, t.card_requests, t.user_accounts)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 _DONE_ARG = """
     updated_by_id IS NULL AND user_id NOT IN (1001, 1002, 1003, 1004) AND state = 'DONE'

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.timefn import local_time
+from walletlake.operators.ledger import is_current
 from walletlake.session import ensure_checkpoint_dir, new_run_folder
 from walletlake.sinks.writers import sink_append_new_keys
 from walletlake.sources.tables import Tables
@@ -245,6 +246,34 @@ def outbox(actions: DataFrame, results: DataFrame | None = None, batch_size: int
     return batched.join(outcome, "key", "left")
 
 
+def failed_credits(ledger: DataFrame) -> DataFrame:
+    """Crypto deposits that failed at least once and never succeeded.
+
+    Each current ledger row of a deposit is one call.  ``request`` is the JSON to send
+    again; it is NULL while a call is still pending or once the deposit was cancelled.
+    """
+    calls = ledger.where(is_current() & (F.col("transaction_type") == "CASH_IN_CRYPTO") & (F.col("operation_type") == "CREDIT"))
+    # Replicated copies of a row are one call, in its latest state.
+    calls = calls.groupBy("transaction_id", "user_id", "activity_id").agg(F.max_by(
+        F.struct("account_id", "currency", "amount", "state", "createdat"), F.struct("loaded_at", "state")).alias("call"))
+    state = F.col("call.state")
+    credits = calls.groupBy("transaction_id", "user_id").agg(
+        F.count("*").alias("attempts"), F.count_if(state == "FAILED").alias("failures"),
+        F.bool_or(state == "DONE").alias("done"), F.bool_or(state.isin("PENDING", "CANCELLED")).alias("held"),
+        F.max_by("call", F.struct("call.createdat", "activity_id")).alias("last"))
+    body = F.struct(F.col("transaction_id").alias("externalId"), F.col("last.account_id").alias("accountId"),
+                    F.col("last.currency").alias("currency"), F.col("last.amount").cast("string").alias("amount"))
+    return credits.where((F.col("failures") > 0) & ~F.col("done")).select(
+        "transaction_id", "user_id", F.col("last.currency").alias("currency"), F.col("last.amount").alias("amount"),
+        "attempts", "failures", F.col("last.createdat").alias("last_attempt"),
+        F.when(~F.col("held"), F.to_json(body)).alias("request"))
+
+
+def credit_call_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crypto deposits to credit again, with the calls made so far."""
+    return failed_credits(Tables(spark, source_dir).activities)
+
+
 def delivery_times(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Pair each person's n-th card request with their n-th delivery; delay in days.
 

@@ -45,9 +45,21 @@ def sink_append(df: DataFrame, target: str, partition_by: Iterable[str] = ()) ->
     writer.parquet(target)
 
 
-def sink_csv(df: DataFrame, target: str) -> None:
-    """CSV export with a header row."""
-    df.write.mode("overwrite").option("header", True).csv(target)
+# Every value is quoted and nothing trimmed, so text comes back as it was.  NULL is
+# written as a sign that the Latin-1 source files can't contain.
+CSV_FORMAT = {"header": True, "quoteAll": True, "escape": '"', "nullValue": "\u2205", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def sink_csv(df: DataFrame, target: str, partition_by: Iterable[str] = ()) -> None:
+    """CSV export with a header row; a rerun replaces only the partitions it writes."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_FORMAT)
+     .partitionBy(*partition_by).csv(target))
+
+
+def read_csv_export(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The rows that ``sink_csv`` wrote; values may span lines."""
+    return spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).csv(target)
 
 
 def new_keys(df: DataFrame, target: DataFrame | None, keys: list[str]) -> DataFrame:
