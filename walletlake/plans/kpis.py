@@ -18,9 +18,9 @@ from walletlake.operators.timeseries import fill_forward_on_spine
 from walletlake.plans.acquisition import KYC_EVENTS, SIGNUP
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_NET_DAILY_SQL,
                                     authorization_records, net_daily, settlement_records)
-from walletlake.plans.fx import filled_rates, observed_rates
+from walletlake.plans.fx import observed_rates
 from walletlake.plans.quotes import usd_prices
-from walletlake.plans.volume import VOLUME_DAILY_NET_SQL, daily_net_volume, hourly_volume
+from walletlake.plans.volume import VOLUME_DAILY_NET_SQL, daily_net_volume
 from walletlake.sources.sheets import monthly_rates, official_daily
 from walletlake.sources.tables import Tables
 
