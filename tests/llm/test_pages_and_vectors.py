@@ -24,6 +24,18 @@ def test_page_text(spark):
     assert extract_page_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_repeated_passages_of_a_large_host_stay(spark):
+    def page(i):
+        return f"<body><div>All prices without tax</div><div><p>Story {i}</p>{'<p>Read it twice.</p>' if i % 10 == 0 else ''}</div>"
+    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(100)]
+    pages += [(100 + i, f"https://a.example/copy/{i}", page(7)) for i in range(60)]
+    pages += [(200 + i, f"https://b.example/{i}", page(8)) for i in range(8)]
+    text = {r.page_id: r.text for r in extract_page_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert text[3] == "Story 3" and text[20] == "Story 20\n\nRead it twice."
+    assert text[7] == text[159] == "Story 7"
+    assert text[200] == "All prices without tax\n\nStory 8"
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(5).normal(0, 0.3, (300, 6)).astype("float32")
     values[7] = values[3]  # a tie

@@ -1,9 +1,9 @@
 """Main text of web pages: what is left after a site's templates are removed.
 
 Every block element of a page gets a hash of its whole subtree.  Spark counts
-on how many pages of each host a subtree stands; those that recur on many pages
-are the site's template (menus, notices, footers) and are deleted from every
-page of that host.  Elements whose tag, role or class says that they are no
+on how many different pages of each host a subtree stands; those that recur on a
+large share of them are the site's template (menus, notices, footers) and are
+deleted from every page of that host.  Elements whose tag, role or class says that they are no
 article text go too.  Where a page marks its article, the rest of the page is
 left out and repeated passages inside the article stay.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from walletlake.llm.batches import per_task, texts
 from walletlake.session import new_run_folder
 
-MIN_PAGES = 5  # pages of one host on which a template's subtree stands at least
+MIN_PAGES = 5  # different pages of one host on which a template's subtree stands at least
+MIN_SHARE = 0.3  # of the host's different pages, likewise
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -65,9 +66,14 @@ class Element:
         self.content = [tag]
 
 
+def subtree_hash(element: Element) -> int:
+    return xxhash.xxh64_intdigest("\0".join(element.content)) >> 1
+
+
 class Page:
     """One pass over a page's markup.  ``subtrees`` holds the hash of every block element
-    outside the article, ``blocks`` the text blocks that survive the removal of ``templates``."""
+    outside the article, ``whole`` that of the page, which its copies share, and ``blocks``
+    the text blocks that survive the removal of ``templates``."""
 
     def __init__(self, html: str, templates: frozenset[int] = frozenset()):
         self.templates = templates
@@ -89,6 +95,7 @@ class Page:
         while len(self.stack) > 1:
             self.close()
         self.flush()
+        self.whole = subtree_hash(self.stack[0])
 
     def flush(self) -> None:
         text = " ".join(unescape("".join(self.words)).split())
@@ -103,7 +110,7 @@ class Page:
             self.flush()
         self.stack.pop()
         self.open_tags[element.tag] -= 1
-        subtree = xxhash.xxh64_intdigest("\0".join(element.content)) >> 1
+        subtree = subtree_hash(element)
         self.stack[-1].content.append(str(subtree))
         if element.tag in self.inside:
             self.inside[element.tag] -= 1
@@ -164,18 +171,20 @@ def host_of(url: str):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page; blocks of text are parted by an empty line.
 
-    NULL and empty pages have an empty text.  Pages without a host share one
-    template count.  A page without a ``page_id`` only loses what its own markup
+    A template stands on at least ``min_pages`` pages and ``min_share`` of all pages
+    of its host; copies of a page count as one.  NULL and empty pages have an empty
+    text.  Pages without a host share one template count.  A page without a ``page_id`` only loses what its own markup
     marks as no article text.  Repeated rows stay; other columns are ignored.
     """
     def subtrees():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [sorted(Page(html).subtrees) for html in texts(batch, "html")]
-            return pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("host"),
-                                               pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "subtrees"])
+            found = [(page.whole, sorted(page.subtrees)) for page in map(Page, texts(batch, "html"))]
+            return pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("host"), pa.array([whole for whole, _ in found], pa.int64()),
+                 pa.array([own for _, own in found], pa.list_(pa.int64()))], ["page_id", "host", "whole", "subtrees"])
         return step
 
     def main_text():
@@ -190,11 +199,17 @@ def extract_page_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     folder = new_run_folder(spark, "page-subtrees")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     pages.select("page_id", host_of("url").alias("host"), "html").mapInArrow(
-        per_task(subtrees), "page_id long, host string, subtrees array<long>").write.parquet(f"{folder}/all")
-    # A number for the host and subtree together keeps the rows of this count small.
-    places = spark.read.parquet(f"{folder}/all").select(
-        "page_id", F.xxhash64("host").alias("host"), F.explode("subtrees").alias("subtree"))
-    recurring = places.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+        per_task(subtrees), "page_id long, host string, whole long, subtrees array<long>").write.parquet(f"{folder}/all")
+    # A number for the host keeps the rows of these counts small.
+    read = spark.read.parquet(f"{folder}/all").withColumn("host", F.xxhash64("host"))
+    different = read.groupBy("host", "whole").agg(F.first("subtrees").alias("subtrees"))
+    read.select("host", "whole").distinct().groupBy("host").agg(F.count("*").alias("host_pages")).where(
+        F.col("host_pages") >= min_pages).write.parquet(f"{folder}/hosts")
+    hosts = spark.read.schema("host long, host_pages long").parquet(f"{folder}/hosts")
+    recurring = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= min_pages).join(hosts, "host").where(
+        F.col("pages") >= min_share * F.col("host_pages")).select("host", "subtree")
+    places = read.select("page_id", "host", F.explode("subtrees").alias("subtree"))
     # Written first, so that Spark knows its size and can leave the pages where they are if it is small.
     places.join(recurring, ["host", "subtree"]).where("page_id IS NOT NULL").groupBy("page_id").agg(
         F.collect_set("subtree").alias("templates")).write.parquet(f"{folder}/templates")
