@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from walletlake.llm.page_text import extract_page_text
+from walletlake.llm.page_text import article_text, extract_page_text
 from walletlake.llm.top_k import top_k_search
 
 
@@ -36,6 +36,20 @@ def test_repeated_passages_of_a_large_host_stay(spark):
     assert text[200] == "All prices without tax\n\nStory 8"
 
 
+def test_names_do_not_hide_the_article():
+    article = "<article><p>Story</p></article>"
+    assert article_text(f'<html class="cookie"><body class="has-sidebar menu">{article}<p>Rest</p></body></html>') == "Story"
+    assert article_text(f'<div class="content no-sidebar">{article}</div><p>Rest</p>') == "Story"
+    assert article_text('<div class="content no-sidebar"><p>Story</p></div><div class="big ad">Buy</div>') == "Story"
+    assert article_text('<article class="post comments-open">Story</article>') == "Story"
+    assert article_text('<main id="banner"><p>Story</p></main>') == "Story"
+    assert article_text(f'<div class="share"><div id="menu">Home{article}</div></div>') == "Story"
+    assert article_text(f'<main><div class="share"><div id="menu">Home{article}</div></div></main>') == "Story"
+    comments = '<section id="comments">Say more<article class="comment">Me too</article></section>'
+    assert article_text(article + comments) == article_text(f"<main>{article}{comments}</main>") == "Story"
+    assert article_text(f"<aside>{article}</aside><p>Rest</p>") == "Rest"
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(5).normal(0, 0.3, (300, 6)).astype("float32")
     values[7] = values[3]  # a tie

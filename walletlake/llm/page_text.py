@@ -3,9 +3,10 @@
 Every block element of a page gets a hash of its whole subtree.  Spark counts
 on how many different pages of each host a subtree stands; those that recur on a
 large share of them are the site's template (menus, notices, footers) and are
-deleted from every page of that host.  Elements whose tag, role or class says that they are no
-article text go too.  Where a page marks its article, the rest of the page is
-left out and repeated passages inside the article stay.
+deleted from every page of that host.  Elements whose tag, role or class says that
+they are no article text go too, but a class or id never costs a page its only
+article.  Where a page marks its article, the rest of the page is left out and
+repeated passages inside the article stay.
 """
 
 from __future__ import annotations
@@ -41,27 +42,42 @@ SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("ta
             "th": ("tr", "table"), "option": ("select",)}
 NO_ARTICLE_TAGS = frozenset("head nav footer aside form dialog menu button select search object svg".split())
 NO_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu".split())
+# Whole classes and ids, with hyphens for underscores.
 NO_ARTICLE_NAMES = frozenset((
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
-    "promotion related respond share sidebar social sponsor sponsored subscribe toolbar").split())
+    "promotion related respond share sidebar social sponsor sponsored subscribe toolbar "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread footer-menu main-menu main-nav "
+    "main-navigation nav-menu newsletter-form newsletter-signup page-footer related-articles related-posts "
+    "share-buttons share-links sidebar-left sidebar-right site-footer site-navigation social-links social-share "
+    "sponsored-content").split())
 
 
-def outside_article(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's own markup says that it holds no article text."""
+def outside_article(tag: str, attributes: str, in_article: bool) -> str:
+    """What of an element's own markup says that it holds no article text: its kind, its name or nothing."""
     if tag in NO_ARTICLE_TAGS or tag == "header" and not in_article:
-        return True
+        return "kind"
+    found = ""
     for name, *values in ATTRIBUTE.findall(attributes):
-        words = re.findall(r"[a-z]+", "".join(values).lower())
-        if not (NO_ARTICLE_ROLES if name.lower() == "role" else NO_ARTICLE_NAMES).isdisjoint(words):
-            return True
-    return False
+        names = "".join(values).lower().replace("_", "-").split()
+        if name.lower() == "role":
+            if not NO_ARTICLE_ROLES.isdisjoint(names):
+                return "kind"
+        elif tag not in ("html", "body") and not NO_ARTICLE_NAMES.isdisjoint(names):
+            found = "name"
+    return found
+
+
+CONTAINERS = ("article", "main", "")  # what marks a text as the page's article, best first
+# An article that is called like something else, or lies in an element that is, counts as the text around it.
+DOUBTFUL = {"doubtful in main": "main", "doubtful": ""}
 
 
 class Element:
     __slots__ = ("tag", "dropped", "first_block", "content")
 
-    def __init__(self, tag: str, dropped: bool, first_block: int):
+    def __init__(self, tag: str, dropped: str, first_block: int):
         self.tag, self.dropped, self.first_block = tag, dropped, first_block
         self.content = [tag]
 
@@ -78,10 +94,9 @@ class Page:
     def __init__(self, html: str, templates: frozenset[int] = frozenset()):
         self.templates = templates
         self.subtrees: set[int] = set()
-        self.blocks: list[tuple[str, str]] = []  # text and the container that marks it: article, main or none
-        self.stack = [Element("", False, 0)]
+        self.blocks: list[tuple[str, str]] = []  # text and what marks it, of CONTAINERS or DOUBTFUL
+        self.stack = [Element("", "", 0)]
         self.inside = {"article": 0, "main": 0}
-        self.marked: set[str] = set()
         self.open_tags: dict[str, int] = {}
         self.words: list[str] = []
         at = 0
@@ -119,9 +134,14 @@ class Page:
             self.subtrees.add(subtree)
             template = subtree in self.templates
         if element.dropped or template:
+            held = self.blocks[element.first_block:]
             del self.blocks[element.first_block:]
+            if element.dropped == "name" and not template and not self.inside["article"]:
+                mark = "doubtful in main" if self.inside["main"] else "doubtful"
+                self.blocks += [(text, mark) for text, inside in held if text and (
+                    inside in ("article", *DOUBTFUL) or inside == "main" and not self.inside["main"])]
         elif element.tag in self.inside:
-            self.marked.add(element.tag)
+            self.blocks.append(("", element.tag))  # an article without text is one, too
 
     def close_to(self, tag: str, holders: tuple[str, ...] = ()) -> None:
         """End the innermost open ``tag`` unless one of ``holders`` is open inside it."""
@@ -156,9 +176,9 @@ class Page:
             self.inside[tag] += 1
 
     def text(self) -> str:
-        container = next((name for name in self.inside if name in self.marked), None)
-        return "\n\n".join(text for text, inside in self.blocks if container is None or inside == container
-                           or container == "main" and inside)
+        blocks = [(text, DOUBTFUL.get(inside, inside)) for text, inside in self.blocks]
+        container = min((inside for _, inside in blocks), key=CONTAINERS.index, default="")
+        return "\n\n".join(text for text, inside in blocks if text and inside == container)
 
 
 def article_text(html: str) -> str:
