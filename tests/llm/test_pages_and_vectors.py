@@ -50,6 +50,15 @@ def test_names_do_not_hide_the_article():
     assert article_text(f"<aside>{article}</aside><p>Rest</p>") == "Rest"
 
 
+def test_inline_elements_are_dropped_from_a_sentence():
+    for inline in ('<span class="ad">Buy</span>', "<button>Copy <b>link</b></button>", '<a class="share" href="/">Share</a>',
+                   "<svg><text>Icon</text></svg>"):
+        assert article_text(f"<article><p>Hello {inline} world</p><p>More</p></article>") == "Hello world\n\nMore"
+        assert article_text(f"<p>Hello {inline} world") == "Hello world"
+    assert article_text('<div>Hello <span class="ad">Buy<div>now</div>or never</span> world</div>') == "Hello world"
+    assert article_text('<p>Hello <span class="ad">Buy</p><p>More</p>') == "Hello\n\nMore"
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(5).normal(0, 0.3, (300, 6)).astype("float32")
     values[7] = values[3]  # a tie

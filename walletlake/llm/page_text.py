@@ -75,10 +75,10 @@ DOUBTFUL = {"doubtful in main": "main", "doubtful": ""}
 
 
 class Element:
-    __slots__ = ("tag", "dropped", "first_block", "content")
+    __slots__ = ("tag", "dropped", "first_block", "words_before", "content")
 
-    def __init__(self, tag: str, dropped: str, first_block: int):
-        self.tag, self.dropped, self.first_block = tag, dropped, first_block
+    def __init__(self, tag: str, dropped: str, first_block: int, words_before: list[str]):
+        self.tag, self.dropped, self.first_block, self.words_before = tag, dropped, first_block, words_before
         self.content = [tag]
 
 
@@ -95,7 +95,7 @@ class Page:
         self.templates = templates
         self.subtrees: set[int] = set()
         self.blocks: list[tuple[str, str]] = []  # text and what marks it, of CONTAINERS or DOUBTFUL
-        self.stack = [Element("", "", 0)]
+        self.stack = [Element("", "", 0, [])]
         self.inside = {"article": 0, "main": 0}
         self.open_tags: dict[str, int] = {}
         self.words: list[str] = []
@@ -133,6 +133,8 @@ class Page:
         if element.tag in BLOCKS and not self.inside["article"] and element.tag not in ("html", "body", "article", "main"):
             self.subtrees.add(subtree)
             template = subtree in self.templates
+        if element.dropped:
+            self.words = element.words_before
         if element.dropped or template:
             held = self.blocks[element.first_block:]
             del self.blocks[element.first_block:]
@@ -170,7 +172,9 @@ class Page:
         elif tag in BLOCKS:
             self.close_to("p", ("td", "th", "li", "button", "object"))
         dropped = outside_article(tag, attributes, self.inside["article"] > 0)
-        self.stack.append(Element(tag, dropped, len(self.blocks)))
+        self.stack.append(Element(tag, dropped, len(self.blocks), self.words))
+        if dropped:
+            self.words = []  # the sentence around an inline element goes on behind it
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
         if tag in self.inside:
             self.inside[tag] += 1
