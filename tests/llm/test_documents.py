@@ -86,6 +86,15 @@ def test_personal_data_spans():
     assert find_spans("1" * 200_000 + "." * 1000 + "@" * 1000 + "+1" + "(" * 100_000) == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Example numbers from the IBAN registry, in sentences made up for the test.
+    spanish, austrian, german = "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "DE89370400440532013000"
+    for text, accounts in [(f"Pay {spanish} EUR 20", [spanish]), (f"{austrian} BIC BKAUATWW", [austrian]),
+                           (f"{austrian} {spanish} {german} PAID", [austrian, spanish, german]),
+                           (f"REF AB12 3456 7890 {spanish}", [spanish]), (f"{german}1", []), (spanish[:-5], [])]:
+        assert [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"] == accounts
+
+
 def test_personal_data_is_masked(spark, odd_docs):
     docs = odd_docs.limit(0).union(spark.createDataFrame([(9, "to x@y.example now", "en", "s", "x", 5, 7), (10, None, "", "", "", 0, 0)], odd_docs.schema))
     rows = {r.doc_id: r for r in find_personal_data(docs).collect()}

@@ -32,7 +32,14 @@ MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# May take in the words behind the account number, another number too.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b))")
+# Characters of an account number in each country that issues them.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Words that make a nearby number more likely to be what its form suggests, and less likely.
@@ -69,6 +76,25 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers with right check digits, cut to their country's length where that is known."""
+    used = 0
+    for match in IBAN.finditer(text):
+        start, end = match.span(1)
+        if start < used:
+            continue
+        if length := IBAN_LENGTHS.get(text[start:start + 2]):
+            places = [i for i in range(start, end) if text[i] != " "]
+            if len(places) < length:
+                continue
+            end = places[length - 1] + 1
+            if text[end:end + 1].isalnum():
+                continue
+        if mod97(text[start:end].replace(" ", "")):
+            used = end
+            yield start, end
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from left to right: a domain, and the mailbox letters before its @."""
     used = 0
@@ -106,10 +132,9 @@ def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
         for match in PHONE.finditer(text):
             if 8 <= len(digits(match[0])) <= 15:
                 found.append(Span("phone", *match.span(), 1.0))
-    ibans = [Span("iban", *m.span(), context_score("iban", text, *m.span())) for m in IBAN.finditer(text)
-             if mod97(m[0].replace(" ", ""))]
+    accounts = [Span("iban", a, b, context_score("iban", text, a, b)) for a, b in ibans(text)]
     ids = [Span("national_id", *m.span(), context_score("national_id", text, *m.span())) for m in NATIONAL_ID.finditer(text)]
-    return found + [span for span in [*ibans, *extra, *ids] if span.score >= min_score]
+    return found + [span for span in [*accounts, *extra, *ids] if span.score >= min_score]
 
 
 def mask(text: str, spans: list[Span]) -> str:
