@@ -133,3 +133,20 @@ def test_language_overrules_a_wrong_declaration(spark):
     assert {found[i].language for i in range(60)} == {"en"} and {found[100 + i].language for i in range(60)} == {"de"}
     assert found[200].language == "de" and found[201].language == found[202].language == "und"
     assert identify_language(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_languages_of_one_script(spark):
+    rng = random.Random(5)
+    words = {"en": "garden window bridge yellow morning station letter summer river paper",
+             "ru": "этот город улица вечер который сегодня человек большой работа время",
+             "uk": "цей місто вулиця вечір який сьогодні людина великий робота час",
+             "hi": "यह शहर सड़क शाम आज आदमी बड़ा काम समय पानी", "th": "เมือง ถนน เย็น วันนี้ คน ใหญ่ งาน เวลา น้ำ บ้าน"}
+    def text(lang, n=30):
+        return " ".join(rng.choices(words[lang].split(), k=n))
+    rows = [(1000 * i + j, text(lang), lang, "a.example", "example") for i, lang in enumerate(words) for j in range(900 if lang == "en" else 40)]
+    odd = [(text("uk"), "ru", "uk"), (text("ru"), "uk", "ru"), (text("hi"), "th", "hi"), (text("th"), None, "th")]
+    rows += [(9000 + i, found, said, "a.example", "example") for i, (found, said, _) in enumerate(odd)]
+    schema = "key long, text string, declared string, host string, suffix string"
+    found = {r.key: r.language for r in identify_language(spark.createDataFrame(rows, schema)).collect()}
+    assert [found[9000 + i] for i in range(len(odd))] == [right for _, _, right in odd]
+    assert all(found[key] == said for key, _, said, *_ in rows[:1060])

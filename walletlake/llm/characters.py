@@ -19,7 +19,7 @@ CODES = CLASSES ** 3
 @lru_cache(maxsize=1)
 def class_table() -> np.ndarray:
     """The class of each character: a to z and the accented Latin letters have their own, all
-    others share one for each range of 256 characters, which tells scripts apart."""
+    others share a few, so these classes can't tell other scripts apart."""
     table = np.zeros(1 << 16, np.uint8)
     own = 1
     for point in range(1 << 16):
