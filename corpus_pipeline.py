@@ -28,14 +28,19 @@ def written(rows: DataFrame, job: str) -> DataFrame:
 
 
 def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Correct ``lang`` where the evidence speaks against it; drop documents without any text to judge."""
+    """Correct ``lang`` where the evidence speaks against it; drop documents without any letters.
+
+    Documents in a language that can't be judged keep what they declare, or get ``und``.
+    """
     rows = docs.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"),
                        F.col("source").alias("host"), F.lit("").alias("suffix"))
-    found = identify_language(rows).where("key IS NOT NULL")
+    found = identify_language(rows).where("key IS NOT NULL AND (confidence > 0 OR language = 'und')")
     wrong = written(found.join(docs.select(F.col("doc_id").alias("key"), "lang"), "key").where(
         ~F.col("language").eqNullSafe(F.col("lang"))).select("key", "language").distinct(), "language-changes")
-    judged = docs.join(wrong, docs.doc_id == wrong.key, "left").where(F.coalesce("language", F.lit("")) != UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("language", "lang")).select(docs.columns)
+    judged = docs.join(wrong, docs.doc_id == wrong.key, "left").where(
+        (F.coalesce("language", F.lit("")) != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return judged.withColumn("lang", F.coalesce(F.when(F.col("language") != UNKNOWN, F.col("language")), "lang", F.lit(UNKNOWN))).select(
+        docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def test_language_overrules_a_wrong_declaration(spark):
     assert identify_language(spark.createDataFrame([], schema)).count() == 0
 
 
-def test_languages_of_one_script(spark):
+def test_languages_of_one_script_and_rare_languages(spark):
     rng = random.Random(5)
     words = {"en": "garden window bridge yellow morning station letter summer river paper",
              "ru": "этот город улица вечер который сегодня человек большой работа время",
@@ -144,9 +144,13 @@ def test_languages_of_one_script(spark):
     def text(lang, n=30):
         return " ".join(rng.choices(words[lang].split(), k=n))
     rows = [(1000 * i + j, text(lang), lang, "a.example", "example") for i, lang in enumerate(words) for j in range(900 if lang == "en" else 40)]
-    odd = [(text("uk"), "ru", "uk"), (text("ru"), "uk", "ru"), (text("hi"), "th", "hi"), (text("th"), None, "th")]
+    greek = "αυτός πόλη δρόμος βράδυ σήμερα άνθρωπος μεγάλος δουλειά"
+    odd = [(text("uk"), "ru", "uk"), (text("ru"), "uk", "ru"), (text("hi"), "th", "hi"), (text("th"), None, "th"),
+           (greek, "el", "el"), (greek, None, "und"), ("jardin fenêtre pont jaune matin", "fr", "fr"), ("12 ❤️", "fr", "und")]
     rows += [(9000 + i, found, said, "a.example", "example") for i, (found, said, _) in enumerate(odd)]
     schema = "key long, text string, declared string, host string, suffix string"
     found = {r.key: r.language for r in identify_language(spark.createDataFrame(rows, schema)).collect()}
     assert [found[9000 + i] for i in range(len(odd))] == [right for _, _, right in odd]
     assert all(found[key] == said for key, _, said, *_ in rows[:1060])
+    few = {r.key: r.language for r in identify_language(spark.createDataFrame(rows[-4:], schema)).collect()}
+    assert sorted(few.values()) == ["el", "fr", "und", "und"]

@@ -21,7 +21,7 @@ from walletlake.llm.language_models import learn_languages, letter_trigrams
 from walletlake.session import new_run_folder
 
 UNKNOWN = "und"
-MIN_SHARE = 0.002  # of the declared rows, for a language to have a model
+MIN_TEXTS = 30  # that declare a language, for it to have a model
 MISFIT = 2.5  # how much less likely a trigram is on average than in its language's own texts if the text is in another
 TEXT_WEIGHT = 0.3  # neighbouring trigrams overlap, so their evidence counts less than one each
 PRIOR_STRENGTH = 10.0  # rows that the next wider level of the prior counts for
@@ -32,7 +32,7 @@ def identify_language(rows: DataFrame, read=None) -> DataFrame:
     """``key``, ``language``, ``confidence`` and ``text_language`` for each row.
 
     ``rows`` has ``key`` (long), ``text``, ``declared`` (a language code or NULL),
-    ``host`` and ``suffix``.  Languages are those that enough rows declare.  A text
+    ``host`` and ``suffix``.  Languages are those that MIN_TEXTS rows declare.  A text
     that declares a rarer one, or is in none of them by its letters, keeps what it
     declares, or else is ``und``, with confidence 0.  A text without letters is
     always ``und``.  NULL hosts and suffixes each count as one
@@ -45,7 +45,7 @@ def identify_language(rows: DataFrame, read=None) -> DataFrame:
                        F.coalesce("host", F.lit("")).alias("host"), F.coalesce("suffix", F.lit("")).alias("suffix"))
     # Codes have two or three letters, so there are less than 20,000 of them.
     declared = {row.label: row["count"] for row in rows.where("label <> ''").groupBy("label").count().collect()}
-    languages = sorted(label for label, n in declared.items() if n >= MIN_SHARE * sum(declared.values()))
+    languages = sorted(label for label, n in declared.items() if n >= MIN_TEXTS)
     model = spark.sparkContext.broadcast(learn_languages(rows, languages, read) if languages else None)
 
     def prepare():
