@@ -32,21 +32,31 @@ def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Documents in a language that can't be judged keep what they declare, or get ``und``.
     """
-    rows = docs.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"),
-                       F.col("source").alias("host"), F.lit("").alias("suffix"))
-    found = identify_language(rows).where("key IS NOT NULL AND (confidence > 0 OR language = 'und')")
-    wrong = written(found.join(docs.select(F.col("doc_id").alias("key"), "lang"), "key").where(
-        ~F.col("language").eqNullSafe(F.col("lang"))).select("key", "language").distinct(), "language-changes")
-    judged = docs.join(wrong, docs.doc_id == wrong.key, "left").where(
+    # Ids may repeat or lack; rows that agree in all that is judged get the same decision.
+    keyed = docs.withColumn("key", F.xxhash64("text", "lang", "source"))
+    rows = keyed.select("key", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
+    found = identify_language(rows).where("confidence > 0 OR language = 'und'")
+    wrong = written(found.join(keyed.select("key", "lang").distinct(), "key").where(
+        ~F.col("language").eqNullSafe(F.col("lang"))).groupBy("key").agg(F.min("language").alias("language")), "language-changes")
+    judged = keyed.join(wrong, "key", "left").where(
         (F.coalesce("language", F.lit("")) != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return judged.withColumn("lang", F.coalesce(F.when(F.col("language") != UNKNOWN, F.col("language")), "lang", F.lit(UNKNOWN))).select(
         docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    extra = written(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, and one of those that share it."""
+    # Ids may repeat or lack, so each row gets a number, which is stored before anything depends on it.
+    folder = new_run_folder(spark, "numbered-documents")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component_id")
+    groups = written(groups.join(numbered.select("row_number", "doc_id"), "row_number"), "near-duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = written(groups.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1"), "kept-documents")
+    extra = written(groups.join(kept, "component_id").where("row_number <> kept").select("row_number"), "near-duplicates")
+    return numbered.join(extra, "row_number", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

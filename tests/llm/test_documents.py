@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates, set_language
 from walletlake.llm.decontamination import find_benchmark_text
 from walletlake.llm.language_id import identify_language
 from walletlake.llm.personal_data import find_personal_data, find_spans, luhn, mod97
@@ -154,3 +155,21 @@ def test_languages_of_one_script_and_rare_languages(spark):
     assert all(found[key] == said for key, _, said, *_ in rows[:1060])
     few = {r.key: r.language for r in identify_language(spark.createDataFrame(rows[-4:], schema)).collect()}
     assert sorted(few.values()) == ["el", "fr", "und", "und"]
+
+
+def test_stages_with_repeated_and_missing_ids(spark):
+    rng = random.Random(6)
+    german = ["straße", "fenster", "brücke", "morgen", "zeitung", "sommer", "fluss", "schule", "können", "zwischen"]
+    english = corpus(rng, 45)
+    rows = [(i, text, "en", "a") for i, text in enumerate(english[:40])]
+    rows += [(100 + i, " ".join(rng.choices(german, k=30)), "de", "b") for i in range(40)]
+    odd = [(500, english[40], "de", "a"), (500, " ".join(german * 3), "en", "b"), (500, "12 34", "en", "a"),
+           (None, english[41], "en", "a"), (None, english[41], "en", "a"), (501, english[42], "en", "a"), (501, english[42], "en", "a"),
+           (503, english[43], "en", "a"), (502, english[43], "en", "a"), (None, english[43], "en", "a")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string")
+    judged = set_language(spark, docs, "")
+    assert judged.count() == docs.count() - 1
+    assert sorted((r.text, r.lang) for r in judged.where("doc_id = 500").collect()) == sorted(
+        [(english[40], "en"), (" ".join(german * 3), "de")])
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, judged, "").collect()]
+    assert [[i for i, text in kept if text == english[n]] for n in (41, 42, 43)] == [[None], [501], [502]]
