@@ -72,8 +72,9 @@ class UnigramCounter(dict):
 def unigram_counter(path: str) -> UnigramCounter:
     """A counter over the pieces of a SentencePiece file, kept from task to task.
 
-    The file lists its pieces by frequency rank; by Zipf's law a piece's
-    probability is inversely proportional to its rank.
+    The file lists its pieces in the order of their merges and has no probabilities.
+    That order is taken for their frequency rank, and by Zipf's law a piece's
+    probability for inversely proportional to it, so counts differ from the file's own.
     """
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=path)
