@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from walletlake.llm.decontamination import find_benchmark_text
 from walletlake.llm.language_id import identify_language
+from walletlake.llm.manifest import build_manifest, proof_digest, root_from, row_digest
 from walletlake.llm.packing import pack_documents
 from walletlake.llm.page_text import article_text, extract_page_text, host_of
 from walletlake.llm.personal_data import BASE_KINDS, find_personal_data
+from walletlake.llm.repeated_text import remove_repeats
 from walletlake.llm.simhash import near_duplicates
 from walletlake.llm.token_counts import count_tokens
 from walletlake.llm.token_files import read_token_files, write_token_files
 from walletlake.llm.tokens import default_tokenizer
 from walletlake.llm.top_k import top_k_search
 from walletlake.llm.toxicity import score_toxicity
+from walletlake.llm.vector_codes import codebooks_digest, encode_vectors, with_label_errors
 from walletlake.session import new_run_folder
 
 
@@ -106,3 +109,34 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     scores = score_toxicity(docs, labels.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and a checksum of what is left."""
+    found = remove_repeats(table(spark, source_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds after a change to every third one's text.
+
+    The change turns capital letters of the alphabet from A to Z into small ones.
+    """
+    docs = table(spark, source_dir, "documents")
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, small).otherwise(F.col("text"))
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select("doc_id", "lang", row_digest(*fields, F.col("text")).alias("digest"), row_digest(*fields, changed).alias("now"))
+    proven = build_manifest(rows, F.col("digest"), tree="lang", order="doc_id", keep=["doc_id", "now"])
+    folded = root_from(F.col("now"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector as sixteen one-byte codes, with its squared error and that of all vectors of its label."""
+    codes, codebooks = encode_vectors(table(spark, source_dir, "embeddings"))
+    return with_label_errors(codes).select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                                           F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))

@@ -104,12 +104,12 @@ def search_block(query: np.ndarray, own: np.ndarray, slices: np.ndarray, low: in
     return best, [score + shift for score in scores]
 
 
-def quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``vector`` as integers, of the rows that have an id and only finite components."""
+def quantised(vectors: DataFrame, scale: int, *others: str) -> DataFrame:
+    """``vec_id``, ``vector`` as integers and ``others``, of the rows that have an id and only finite components."""
     finite = lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x)
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", finite)).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"), *others)
 
 
 def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SCALE) -> DataFrame:
