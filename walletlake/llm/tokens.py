@@ -16,6 +16,8 @@ LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and len
 PUNCTUATION = r"!-&(-/:-@\[-`{-~"  # ASCII without the apostrophe, which joins contractions
 PLAIN = re.compile(rf"[{LETTERS}{PUNCTUATION}](?:[{LETTERS}{PUNCTUATION}]|\n(?=[{LETTERS}{PUNCTUATION}]))*")
 PIECE = re.compile(rf" ?[{LETTERS}]+| ?[{PUNCTUATION}]+|\n")
+MAX_PIECES = 100_000
+MARKS = 1 << 22
 WORD_AND_MARKS = re.compile(rf"([{LETTERS}]+)([{PUNCTUATION}]*)")
 
 
@@ -28,12 +30,13 @@ class ChunkEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
     Strings that look like special tokens are encoded as ordinary text.  The
-    dictionary maps each chunk to its ids behind a space.  When it holds
-    ``max_chunks`` chunks, it starts afresh, and the chunks it held are looked up
-    once more before they are forgotten the next time.
+    dictionary maps each chunk to its ids behind a space, from the second time on
+    that it is met: most chunks never come back.  When it holds ``max_chunks`` chunks,
+    it starts afresh, and the chunks it held are looked up once more before they are
+    forgotten the next time.
     """
 
-    def __init__(self, path: str, max_chunks: int = 1_000_000):
+    def __init__(self, path: str, max_chunks: int = 250_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,6 +44,7 @@ class ChunkEncoder(dict):
         self.spaces_matter = self.whole("a  b") != self.whole("a b")
         self.max_chunks = max_chunks
         self.older: dict[str, bytes | None] = {}
+        self.met = bytearray(MARKS)  # by a chunk's hash
         self.pieces: dict[str, bytes] = {}
         # What the byte-pair model sees for each plain Latin letter, and for a space before it.
         self.letters = {ord(c): self.seen(c) for c in LETTERS}
@@ -56,19 +60,18 @@ class ChunkEncoder(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def word(self, word: str) -> bytes:
+        """The ids of one run of letters, maybe behind a space."""
+        seen = word.translate(self.letters)
+        found = self.model.tokenize(self.space + seen[1:] if word[0] == " " else seen)
+        return pack(f"<{len(found)}I", *[token.id for token in found])
+
     def piece(self, piece: str) -> bytes:
-        """The ids of one run of letters or of punctuation, maybe behind a space."""
+        """The remembered ids of one run of letters or of punctuation, maybe behind a space."""
         ids = self.pieces.get(piece)
         if ids is None:
-            if piece[-1].isalpha():
-                word = piece.translate(self.letters)
-                if piece[0] == " ":
-                    word = self.space + word[1:]
-                found = self.model.tokenize(word)
-                ids = pack(f"<{len(found)}I", *[token.id for token in found])
-            else:
-                ids = self.whole(piece)
-            if len(self.pieces) >= self.max_chunks:
+            ids = self.word(piece) if piece[-1].isalpha() else self.whole(piece)
+            if len(self.pieces) >= MAX_PIECES:
                 self.pieces.clear()
             self.pieces[piece] = ids
         return ids
@@ -76,19 +79,22 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: str) -> bytes | None:
         if chunk in self.older:
             ids = self.older[chunk]
-        elif chunk.isascii() and chunk.isalpha():
-            ids = self.piece(" " + chunk)
         elif match := WORD_AND_MARKS.fullmatch(chunk):
-            ids = self.piece(" " + match[1]) + (self.piece(match[2]) if match[2] else b"")
+            ids = self[match[1]] + self.piece(match[2]) if match[2] else self.word(" " + chunk)
         elif PLAIN.fullmatch(chunk):
             ids = b"".join(map(self.piece, PIECE.findall(" " + chunk)))
         elif self.spaces_matter and (not chunk or chunk[0].isspace()):
             ids = None  # a run of white space is cut by what stands around it
         else:
             ids = self.whole(" " + chunk)
+        mark = hash(chunk) & (MARKS - 1)
+        if not self.met[mark]:
+            self.met[mark] = 1
+            return ids
         if len(self) >= self.max_chunks:
             self.older = dict(self)
             self.clear()
+            self.met = bytearray(MARKS)
         self[chunk] = ids
         return ids
 
