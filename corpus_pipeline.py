@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletlake.llm.batches import small_batches
 from walletlake.llm.decontamination import find_benchmark_text
 from walletlake.llm.language_id import UNKNOWN, identify_language
 from walletlake.llm.packing import pack_documents
@@ -32,6 +33,7 @@ def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Documents in a language that can't be judged keep what they declare, or get ``und``.
     """
+    small_batches(spark)
     # Ids may repeat or lack; rows that agree in all that is judged get the same decision.
     keyed = docs.withColumn("key", F.xxhash64("text", "lang", "source"))
     rows = keyed.select("key", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
@@ -46,6 +48,7 @@ def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one of those that share it."""
+    small_batches(spark)
     # Ids may repeat or lack, so each row gets a number, which is stored before anything depends on it.
     folder = new_run_folder(spark, "numbered-documents")
     docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
@@ -61,17 +64,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    small_batches(spark)
     return find_benchmark_text(docs, table(spark, sf_dir, "benchmark")).where(F.size("hits") == 0).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and count the characters anew."""
+    small_batches(spark)
     found = find_personal_data(docs).withColumn("text", F.col("masked_text"))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' token ids into training sequences."""
+    small_batches(spark)
     return pack_documents(docs, default_tokenizer("word_bpe_49k.json"), end_id=2)
 
 
