@@ -21,6 +21,11 @@ def trunc_ts(c, unit: str) -> Column:
     return F.date_trunc(unit, col_(c)).cast("timestamp_ntz")
 
 
+def time_of_parts(year="year", month="month", day="day", hour=None) -> Column:
+    """The time that whole numbers name, NULL if they form none."""
+    return F.try_make_timestamp_ntz(col_(year), col_(month), col_(day), F.lit(0) if hour is None else col_(hour), F.lit(0), F.lit(0))
+
+
 def hour_of(c) -> Column:
     return trunc_ts(c, "hour")
 

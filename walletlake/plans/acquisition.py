@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from walletlake.functions.money import as_double
 from walletlake.functions.timefn import hour_of, local_time, month_of, week_of
 from walletlake.operators.ledger import is_done
 from walletlake.plans.fx import filled_rates, observed_rates
 from walletlake.plans.revenue import REVENUE_BY_USER_SQL, revenue_by_user
+from walletlake.sources.files import latest_file, scan_csv
 from walletlake.sources.tables import Tables
 
 INSTALL = "install"
@@ -55,6 +57,17 @@ def weekly_funnel(events: DataFrame) -> DataFrame:
         F.count_if("verified").alias("kyc"))
 
 
+SPEND_EXPORT = "spend_id long, week date, media_source string, campaign string, total_cost string"
+
+
+def spend_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest CSV export of ad spend under ``folder``.  Each export is complete, so older ones are not read."""
+    path = latest_file(spark, folder, "*.csv")
+    if path is None:
+        raise FileNotFoundError(f"no spend export under {folder}")
+    return scan_csv(spark, path, StructType.fromDDL(SPEND_EXPORT))
+
+
 def attribution_funnel_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return weekly_funnel(Tables(spark, source_dir).attribution_events)
 

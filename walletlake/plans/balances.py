@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.timefn import month_of
 from walletlake.operators.ledger import current_rows
-from walletlake.plans.users import month_spine
+from walletlake.plans.users import month_spine, monthly_balances
 from walletlake.sources.tables import Tables
 
 # Ledger rows that make a user active in a month, whatever became of them.
@@ -73,21 +73,13 @@ def custody_month_end_brazil(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_end_balances(t.read("balance_history"), t.app_users, "BRA", cfg.REAL).withColumnRenamed("fiat_usd", "brl_usd")
 
 
-def savers(history: DataFrame, min_usd: int) -> DataFrame:
-    """(user_id, month) of users whose daily total averages at least ``min_usd``."""
-    daily = history.groupBy("user_id", "year", "month", "day").agg(F.sum("usd_amount").alias("usd"))
-    return daily.groupBy("user_id", F.make_date("year", "month", F.lit(1)).alias("month")).agg(
-        F.sum("usd").alias("usd"), F.count("*").alias("days")).where(F.col("usd") >= F.col("days") * min_usd).select(
-        "user_id", "month")
-
-
 def idle_savers(ledger: DataFrame, history: DataFrame, min_usd: int = 25) -> DataFrame:
     """Users without activity in a month whose daily balance averages at least ``min_usd``."""
     months = month_spine(ledger).select("user_id", "month")
     active = ledger.where(F.col("transaction_type").isin(*ACTIVITY_TYPES)).select(
         "user_id", month_of("createdat").alias("month")).distinct()
     earning = ledger.where(F.col("transaction_type") == cfg.INTEREST).select("user_id").distinct().withColumn("earns", F.lit(1))
-    idle = (months.join(active, ["user_id", "month"], "left_anti").join(savers(history, min_usd), ["user_id", "month"])
+    idle = (months.join(active, ["user_id", "month"], "left_anti").join(monthly_balances(history, min_usd).where("over_25"), ["user_id", "month"])
             .join(earning, "user_id", "left").groupBy("month").agg(
                 F.count("earns").alias("with_interest"), F.count_if(F.col("earns").isNull()).alias("without_interest")))
     return months.select("month").distinct().join(idle, "month", "left").fillna(0, ["with_interest", "without_interest"])

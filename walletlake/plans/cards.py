@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -15,8 +15,8 @@ from walletlake import config as cfg
 from walletlake.functions.money import signed
 from walletlake.functions.timefn import ts_literal
 from walletlake.session import new_run_folder
-from walletlake.sinks.writers import read_csv_export, sink_csv
-from walletlake.sources.fixed_width import decode_feed
+from walletlake.sinks.writers import read_csv_export, read_or_none, sink_csv
+from walletlake.sources.fixed_width import decode_feed, decode_fields, detail_lines
 from walletlake.sources.layouts import (AUTHORIZATION, AUTHORIZATION_COLUMNS, SETTLEMENT,
                                         SETTLEMENT_COLUMNS, Layout)
 from walletlake.sources.tables import Tables
@@ -120,6 +120,59 @@ def committed_records(spark: SparkSession, target: str, audit_target: str,
             .selectExpr(*[f"`{f.name}`" for f in schema.fields]))
 
 
+DAY_LOADS = "feed string, day date, file_name string, rows long, latest timestamp_ntz, loaded_at timestamp_ntz"
+
+
+def load_days(spark: SparkSession, lines: DataFrame, layout: Layout, columns: list[str], latest: str, folder: str) -> DataFrame:
+    """Load one file per business day from landed text ``lines`` and report on every day.
+
+    Records are staged under ``folder`` and checked before those of good days are appended to
+    ``records`` there, with one row per day in ``loads``.  From the first file's day to
+    the last one's, a day's ``status`` is the first of these that holds: ``missing`` without a file,
+    ``ambiguous`` with several, ``duplicates`` if two of its lines are equal, ``not_newer`` if
+    its last time in the column ``latest`` is no later than that of the days loaded before, else
+    ``loaded``.  A bad day never stops later ones.  Days loaded by an earlier call are left
+    alone, and files without a date in their name are left out.
+    """
+    loads = read_or_none(spark, f"{folder}/loads", DAY_LOADS)
+    loads = loads if loads is not None else spark.createDataFrame([], DAY_LOADS)
+    lines = lines.withColumn("day", business_date()).where("day IS NOT NULL").join(loads.select("day"), "day", "left_anti")
+    staging = f"{folder}/staging/{uuid.uuid4().hex}"
+    fields = [c for c in columns if c not in ("file_name", "line_no")]
+    lines.groupBy("day", "file_name").agg(F.count("*").alias("lines")).write.parquet(f"{staging}/files")
+    decode_fields(detail_lines(lines.withColumn("digest", F.sha2("raw", 256))), layout, ("file_name", "line_no", "digest"), fields).write.parquet(
+        f"{staging}/records")
+    files, records = spark.read.parquet(f"{staging}/files"), spark.read.parquet(f"{staging}/records")
+
+    per_line = records.groupBy("file_name", "digest").agg(F.count("*").alias("n"), F.max(latest).alias("latest"))
+    per_file = per_line.groupBy("file_name").agg(
+        F.sum("n").alias("rows"), (F.max("n") > 1).alias("repeats"), F.max("latest").cast("timestamp_ntz").alias("latest"))
+    # From here on there is one row per day.
+    days = files.join(per_file, "file_name", "left").groupBy("day").agg(
+        F.count("*").alias("files"), F.max("file_name").alias("file_name"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.bool_or("repeats"), F.lit(False)).alias("repeats"), F.max("latest").alias("latest"))
+    calendar = files.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    days = calendar.join(loads.select("day"), "day", "left_anti").join(days, "day", "left").fillna(0, ["files"])
+    good = (F.col("files") == 1) & ~F.col("repeats")
+    # A day that isn't newer doesn't raise the maximum, so all good days may count towards it.
+    before = F.greatest(F.max(F.when(good, F.col("latest"))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+                        loads.agg(F.max("latest")).scalar())
+    status = (F.when(F.col("files") == 0, "missing").when(F.col("files") > 1, "ambiguous").when(F.col("repeats"), "duplicates")
+              .when(F.col("latest") <= before, "not_newer").otherwise("loaded"))
+    report = days.withColumn("status", status).select(
+        F.lit(layout.name).alias("feed"), "day", "files", "status", F.when(status == "loaded", F.col("rows")).otherwise(0).alias("rows_loaded"),
+        "file_name", "latest")
+    report.write.parquet(f"{staging}/report")
+    report = spark.read.parquet(f"{staging}/report")
+
+    loaded = report.where("status = 'loaded'")
+    records.join(loaded.select("file_name"), "file_name", "left_semi").select(columns).write.mode("append").parquet(f"{folder}/records")
+    stamp = ts_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    loaded.select("feed", "day", "file_name", F.col("rows_loaded").alias("rows"), "latest", stamp.alias("loaded_at")).write.mode(
+        "append").parquet(f"{folder}/loads")
+    return report.drop("file_name", "latest")
+
+
 def settlement_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the landed settlement files into a fresh settlement table and read it back."""
     folder = new_run_folder(spark, "settlement_feed_load")

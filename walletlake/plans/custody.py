@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, mid, reciprocal
-from walletlake.functions.timefn import trunc_ts, ts_literal
+from walletlake.functions.timefn import time_of_parts, trunc_ts, ts_literal
+from walletlake.operators.joins import latest_versions
 from walletlake.plans.fx import FX_FILLED_RATES_SQL, filled_rates, latest_rate, observed_rates
 from walletlake.plans.quotes import as_datetime, latest_quotes, time_parts, usd_prices
 from walletlake.session import new_run_folder
@@ -128,45 +129,49 @@ def wallet_duplicate_assets(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_asset_wallets(Tables(spark, source_dir).wallets)
 
 
-def reconcile(wallets: DataFrame, quotes: DataFrame, house_users=cfg.HOUSE_USERS,
+def latest_holdings(holdings: DataFrame) -> DataFrame:
+    """What each venue holds by the latest load of every token, with all rows of that load.
+
+    ``holdings`` has ``venue_id``, ``venue``, ``token``, ``loaded_at``, ``holding_id`` and ``units``.
+    A venue without a name can't be placed: one row per token shows it, without holdings.
+    """
+    return latest_versions(holdings, ["venue_id", "venue", "token"], "loaded_at")
+
+
+def reconcile(holdings: DataFrame, wallets: DataFrame, quotes: DataFrame, house_users=cfg.HOUSE_USERS,
               excluded_assets=cfg.FIAT) -> DataFrame:
-    """Per token: holdings of each house account, customer liabilities and surplus.
+    """Per token: what the venues hold by their latest loads, customer liabilities and surplus.
 
-    The company's holdings are the balances of its house accounts (one
-    column per account); customer liabilities are every other wallet's
-    balance.  Surplus is holdings minus liabilities, in units and in USD at
-    the direct quote, else one over the inverse quote, else 1.
+    Liabilities are the wallet balances of all users but the house's.  Surplus is holdings
+    minus liabilities, in units and in USD at the direct quote, else one over the
+    inverse quote, else 1.
     """
-    houses = list(house_users)
-    per_owner = (wallets.where(~F.col("assettypeid").isin(*excluded_assets))
-                 .withColumn("holder", F.when(F.col("userid").isin(*houses),
-                                              F.col("userid").cast("string"))
-                             .otherwise(F.lit("customer")))
-                 .groupBy(F.col("assettypeid").alias("token"))
-                 .pivot("holder", ["customer", *[str(h) for h in houses]])
-                 .agg(F.sum("balance")))
-    def units(column: str):
-        # Narrow before adding so the sum keeps all eight decimals.
-        return F.coalesce(F.col(column), F.lit(0)).cast("decimal(30,8)")
-
-    held = units(str(houses[0]))
-    for h in houses[1:]:
-        held = held + units(str(h))
-    customer = units("customer")
-    prices = usd_prices(quotes)
-    out = per_owner.join(prices.withColumnRenamed("asset", "token"), "token", "left")
-    price = F.coalesce(F.col("usd_price"), F.lit(1.0))
-    surplus = (held - customer).cast("decimal(38,8)")
-    return out.select(
-        "token", customer.cast("decimal(38,8)").alias("customer_units"),
-        *[units(str(h)).cast("decimal(38,8)").alias(f"house_{h}_units") for h in houses],
-        held.cast("decimal(38,8)").alias("assets_units"), surplus.alias("surplus_units"),
-        price.alias("usd_price"), (as_double(surplus) * price).alias("surplus_usd"))
+    venues = latest_holdings(holdings).groupBy("token").agg(
+        F.sum("units").alias("assets"), F.count_distinct(F.when(F.col("units") != 0, F.col("venue_id"))).alias("venues"))
+    owed = wallets.where(~F.col("userid").isin(*house_users)).groupBy(F.col("assettypeid").alias("token")).agg(
+        F.sum("balance").alias("customer"))
+    # Narrow before subtracting so that the difference keeps all eight decimals.
+    assets, customer = (F.coalesce(c, F.lit(0)).cast("decimal(37,8)") for c in ("assets", "customer"))
+    surplus = (assets - customer).cast("decimal(38,8)")
+    price = F.coalesce("usd_price", F.lit(1.0))
+    return (venues.join(owed, "token", "full").where(~F.col("token").isin(*excluded_assets))
+            .join(usd_prices(quotes).withColumnRenamed("asset", "token"), "token", "left").select(
+                "token", F.coalesce("venues", F.lit(0)).alias("venues"), assets.cast("decimal(38,8)").alias("assets_units"),
+                customer.cast("decimal(38,8)").alias("customer_units"), surplus.alias("surplus_units"),
+                price.alias("usd_price"), (as_double(surplus) * price).alias("surplus_usd")))
+
+
+def house_holdings(history: DataFrame, house_users=cfg.HOUSE_USERS) -> DataFrame:
+    """Balance snapshots of the house's own accounts, each of them one venue."""
+    return history.where(F.col("user_id").isin(*house_users)).select(
+        F.col("user_id").alias("venue_id"), F.col("user_id").cast("string").alias("venue"), F.col("asset").alias("token"),
+        time_of_parts(hour="hour").alias("loaded_at"), F.col("snapshot_id").alias("holding_id"), F.col("amount").alias("units")).where(
+        "loaded_at IS NOT NULL")
 
 
 def treasury_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return reconcile(t.wallets, t.price_quotes)
+    return reconcile(house_holdings(t.read("balance_history")), t.wallets, t.price_quotes)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.

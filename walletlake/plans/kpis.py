@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.money import as_double
 from walletlake.functions.timefn import day_of, month_of
-from walletlake.operators.ledger import is_current, is_done, relabel_autoswap
+from walletlake.operators.ledger import current_rows, is_current, is_customer, is_done, relabel_autoswap
 from walletlake.operators.timeseries import fill_forward_on_spine
 from walletlake.plans.acquisition import KYC_EVENTS, SIGNUP
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, CARD_SETTLEMENT_NET_DAILY_SQL,
@@ -206,13 +206,13 @@ def month_end_custody(ledger: DataFrame, wallets: DataFrame, quotes: DataFrame,
     movements after it: current total minus (all movements minus movements
     up to the closing day).  Movements are reduced to one row per asset and
     day first, so the per-asset running sums run over the calendar, not the
-    ledger.
+    ledger.  Replicated copies of a ledger row count once.
     """
     closing = ledger.groupBy(month_of("createdat").alias("month")).agg(
         day_of(F.max("createdat")).alias("day"))
     signed = F.when(F.col("operation_type") == "CREDIT", as_double("amount")).otherwise(
         -as_double("amount"))
-    flows = (ledger.where(is_done(house_users))
+    flows = (current_rows(ledger).where(is_customer(house_users) & (F.col("state") == "DONE"))
              .groupBy(F.col("currency").alias("asset"), day_of("createdat").alias("day"))
              .agg(F.sum(signed).alias("flow")))
     w = Window.partitionBy("asset").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

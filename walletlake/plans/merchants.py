@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake import config as cfg
+from walletlake.operators.joins import anti_join
+from walletlake.operators.quality import check_duplicates, check_nulls
 from walletlake.plans.cards import (AUTHORIZATION_RECORDS_SQL, SETTLEMENT_RECORDS_SQL,
                                     authorization_records, settlement_records)
 from walletlake.session import new_run_folder
-from walletlake.sinks.writers import sink_overwrite
+from walletlake.sinks.writers import read_or_none, sink_checked_publish, sink_overwrite
 from walletlake.sources.tables import Tables
 
 # Category by brand (canonical name), checked before the category code lists.
@@ -151,16 +153,64 @@ def category(canonical: Column, mcc: Column, brands=BRAND_CATEGORIES,
 
 
 def categorize(merchants: DataFrame, rules: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Canonical name and category per merchant; merchants already in ``known`` skipped."""
+    """Canonical name and category per merchant; codes already in ``known`` are skipped, as by SQL's ``NOT IN``."""
     named = normalize(merchants, rules)
     if known is not None:
-        named = named.join(known.select("code").distinct(), "code", "left_anti")
+        named = anti_join(named, known, "code", null_aware=True)
     return named.select("code", "canonical_name", "mcc",
                         category(F.col("canonical_name"), F.col("mcc")).alias("category")).distinct()
 
 
-def merchant_categorize(spark: SparkSession, source_dir: str) -> DataFrame:
-    return categorize(merchant_catalog(spark, source_dir), merchant_rules_table(spark, source_dir))
+def merchant_categorize(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Add the merchants whose code the category table at ``target`` lacks (by default a new table), and return it.
+
+    Merchants without a code are left out: one of them in the table would keep all others from being added.
+    """
+    target = target or f"{new_run_folder(spark, 'merchant_categories')}/merchants"
+    merchants = merchant_catalog(spark, source_dir).where("code IS NOT NULL")
+    new = categorize(merchants, merchant_rules_table(spark, source_dir), read_or_none(spark, target))
+    sink_checked_publish(new, target, f"{new_run_folder(spark, 'merchant_categories')}/staged", [
+        lambda batch, _: check_duplicates(batch), lambda batch, _: check_nulls(batch, ["code", "category"])])
+    return spark.read.schema(new.schema).parquet(target)
+
+
+def first_week_merchants(settlements: DataFrame, rules: DataFrame) -> DataFrame:
+    """(code, merchant, mcc, category, first_week) of every merchant code, as its first week of settlements shows it."""
+    named = settlements.select(
+        F.col("merchant_code").alias("code"), F.rtrim("merchant_name").alias("name"), F.trim("mcc").alias("mcc"),
+        F.trunc("presentation_date", "week").alias("week")).where(
+        "trim(code) <> '' AND name <> '' AND mcc <> '' AND week IS NOT NULL")
+    # Few rows are left for each code, so a busy merchant is no burden to the window.
+    seen = named.groupBy("code", "name", "mcc").agg(F.min("week").alias("week"))
+    first = F.min("week").over(Window.partitionBy("code"))
+    found = seen.withColumn("first_week", first).where("week = first_week").select(
+        "code", canonical_name(F.col("name"), rules).alias("merchant"), "mcc", "first_week").distinct()
+    return found.select("code", "merchant", "mcc", category(F.col("merchant"), F.col("mcc")).alias("category"), "first_week")
+
+
+def update_merchants(settlements: DataFrame, rules: DataFrame, target: str) -> DataFrame:
+    """Add the codes that the merchant table at ``target`` lacks; returns the results of the checks.
+
+    What the table holds never changes.  ``settlements`` may span several weeks: each code
+    is taken as its first one shows it, just as if the weeks had come one by one.  Nothing
+    is added unless the new rows are free of repeated keys and NULLs.
+    """
+    spark = settlements.sparkSession
+    new = first_week_merchants(settlements, rules)
+    known = read_or_none(spark, target)
+    if known is not None:
+        new = anti_join(new, known, "code")
+    _, checks = sink_checked_publish(new, target, f"{new_run_folder(spark, 'merchant_table')}/staged", [
+        lambda batch, _: check_duplicates(batch, ["code", "merchant", "mcc"]), lambda batch, _: check_nulls(batch, batch.columns)])
+    return checks
+
+
+def merchant_table_update(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the merchant table up to date with all settlements and return it."""
+    target = target or f"{new_run_folder(spark, 'merchant_table')}/merchants"
+    settlements = settlement_records(Tables(spark, source_dir).card_feed_lines)
+    update_merchants(settlements, merchant_rules_table(spark, source_dir), target)
+    return spark.read.parquet(target)
 
 
 MERCHANT_CATALOG_SQL = f"""

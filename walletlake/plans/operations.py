@@ -3,18 +3,29 @@ missing wallets."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.timefn import local_time
 from walletlake.operators.ledger import is_current
 from walletlake.session import ensure_checkpoint_dir, new_run_folder
-from walletlake.sinks.writers import sink_append_new_keys
+from walletlake.sinks.writers import read_or_none, sink_append_new_keys
 from walletlake.sources.tables import Tables
 
 ADDRESS_FIELDS = ["street", "number", "locality", "province", "zip_code"]
 
 
+def without_postcode(accounts: DataFrame, users: DataFrame, country: str = "ARG") -> DataFrame:
+    """A country's accounts with some address but no postal code."""
+    owners = users.where(F.col("operation_country") == country).select(F.col("id").alias("owner_id"))
+    postcode = F.col("argentinian_postal_code")
+    has_address = F.greatest(*[F.col(c).isNotNull() for c in ADDRESS_FIELDS])
+    return accounts.where((postcode.isNull() | (postcode == "X")) & has_address).join(owners, "owner_id", "left_semi")
+
+
 def missing_postcode(accounts: DataFrame, users: DataFrame, n: int = 10, seed: int = 0,
                      country: str = "ARG") -> DataFrame:
     """A repeatable sample of ``n`` accounts with some address but no postal code.
@@ -23,13 +34,8 @@ def missing_postcode(accounts: DataFrame, users: DataFrame, n: int = 10, seed: i
     seed and input give the same accounts, and Spark computes it as a
     top-k per partition instead of a full sort.
     """
-    owners = users.where(F.col("operation_country") == country).select(F.col("id").alias("owner_id"))
-    postcode = F.col("argentinian_postal_code")
-    has_address = F.greatest(*[F.col(c).isNotNull() for c in ADDRESS_FIELDS])
-    qualifying = (accounts.where((postcode.isNull() | (postcode == "X")) & has_address)
-                  .join(owners, "owner_id", "left_semi"))
     key = F.xxhash64(F.lit(seed), F.col("id"))
-    return (qualifying.select("id", "owner_id", *ADDRESS_FIELDS, key.alias("_k"))
+    return (without_postcode(accounts, users, country).select("id", "owner_id", *ADDRESS_FIELDS, key.alias("_k"))
             .orderBy("_k", "id").limit(n).drop("_k"))
 
 
@@ -164,6 +170,14 @@ def under_sale_limits(accounts: DataFrame, levels: DataFrame, sales: DataFrame,
                     year.alias("year_total"), "monthly_limit", "yearly_limit"))
 
 
+def locked_amounts(contracts: DataFrame, as_of, open_states=("FILLED",)) -> DataFrame:
+    """(account_id, locked): amounts held in the contracts of this month that are still open."""
+    as_of_ts = F.lit(str(as_of)).cast("timestamp_ntz")
+    month_start = F.trunc(F.to_date(as_of_ts), "month").cast("timestamp_ntz")
+    held = F.col("state").isin(*open_states) & F.col("created_at").between(month_start, as_of_ts)
+    return contracts.where(held).groupBy("account_id").agg(F.sum("amount").cast("decimal(36,8)").alias("locked"))
+
+
 RETRY_ACTIONS = {"FILLED": "complete", "PENDING_ROLLBACK": "roll_back",
                  "PENDING_CANCELLATION": "cancel"}
 
@@ -235,17 +249,53 @@ def outbox(actions: DataFrame, results: DataFrame | None = None, batch_size: int
 
     ``actions`` has ``key``, ``action`` and ``payload`` (see ``payloads``).
     Batches are contiguous runs of ``batch_size`` keys; ``failed`` is true
-    for keys whose call is listed as failed in ``results`` (key, ok) and
-    NULL before any call was made.
+    for keys whose calls in ``results`` (key, ok) all failed and NULL before any
+    call was made.
     """
     rows = actions.select("key", "action", "payload")
     batched = assign_batches(rows, "key", batch_size, "contiguous")
     if results is None:
         return batched.withColumn("failed", F.lit(None).cast("boolean"))
-    outcome = results.groupBy("key").agg(F.bool_or(~F.col("ok")).alias("failed"))
+    outcome = results.groupBy("key").agg((~F.bool_or("ok")).alias("failed"))
     return batched.join(outcome, "key", "left")
 
 
+CALLS = "key long, attempt int, succeeded boolean, run_date date"
+
+
+def past_calls(spark: SparkSession, log: str) -> DataFrame:
+    """Every call of the runs recorded under ``log``, with its result."""
+    calls = read_or_none(spark, f"{log}/results", CALLS)
+    return calls if calls is not None else spark.createDataFrame([], CALLS)
+
+
+def run_calls(candidates: DataFrame, run_date: dt.date, log: str, call: Callable[[DataFrame], DataFrame]) -> None:
+    """Call every candidate from before ``run_date`` that no earlier run called with success.
+
+    ``candidates`` has ``key`` and ``created_at``.  The requests (``key`` and ``attempt``, from 1) are
+    written under ``log`` before ``call`` gets them and returns them with ``succeeded``.
+    The results are kept there too, so the next run calls only new and failed keys.
+    Repeating a recorded run does nothing; one that broke off starts over.
+    """
+    spark = candidates.sparkSession
+    past = past_calls(spark, log)
+    if not past.where(F.col("run_date") == F.lit(run_date)).isEmpty():
+        return
+    known = past.groupBy("key").agg(F.max("attempt").alias("attempts"), F.bool_or("succeeded").alias("reached"))
+    due = candidates.where(F.col("created_at") < F.lit(run_date).cast("timestamp_ntz")).select("key").join(known, "key", "left").where(
+        ~F.coalesce("reached", F.lit(False)))
+    requests = f"{log}/requests/run_date={run_date}"
+    due.select("key", (F.coalesce("attempts", F.lit(0)) + 1).alias("attempt")).write.mode("overwrite").parquet(requests)
+    call(spark.read.schema("key long, attempt int").parquet(requests)).select("key", "attempt", "succeeded").write.mode(
+        "overwrite").parquet(f"{log}/results/run_date={run_date}")
+
+
+def still_failing(calls: DataFrame) -> DataFrame:
+    """(key, attempts) of the keys that no call reached."""
+    return calls.groupBy("key").agg(F.max("attempt").alias("attempts"), F.bool_or("succeeded").alias("reached")).where(
+        "NOT reached").drop("reached")
+
+
 def failed_credits(ledger: DataFrame) -> DataFrame:
     """Crypto deposits that failed at least once and never succeeded.
 

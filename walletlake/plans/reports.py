@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from walletlake import config as cfg
 from walletlake.functions.timefn import month_of
 from walletlake.operators.ledger import is_done, relabel_autoswap
-from walletlake.plans.balances import month_end_balances, savers
-from walletlake.plans.cards import authorization_records, net_daily, settlement_records
+from walletlake.plans.balances import month_end_balances
+from walletlake.plans.cards import authorization_records, business_date, net_daily, settlement_records
 from walletlake.plans.fx import filled_rates, observed_rates
 from walletlake.plans.kpis import country_users, product_mix
 from walletlake.plans.revenue import interchange_from_tables
+from walletlake.plans.users import monthly_balances
 from walletlake.plans.volume import card_net_volume, hourly_volume
 from walletlake.session import new_run_folder
 from walletlake.sources.sheets import monthly_rates, official_daily
@@ -125,7 +126,7 @@ def custody(t: Tables, uses: DataFrame, cohort: DataFrame, country: str, fiat: s
     held = month_end_balances(history, t.app_users, country, fiat).select(
         "month", F.col("fiat_usd").alias("custody_fiat_usd"), F.col("crypto_usd").alias("custody_crypto_usd"))
     active = uses.where(F.col("type").isin(GROUPS["transacting"])).select("user_id", "month", F.lit(1).alias("active")).distinct()
-    funded = savers(history, 25).join(cohort, "user_id", "left_semi").join(active, ["user_id", "month"], "left").groupBy("month").agg(
+    funded = monthly_balances(history).where("over_25").join(cohort, "user_id", "left_semi").join(active, ["user_id", "month"], "left").groupBy("month").agg(
         F.count("*").alias("users_above_25_usd"), F.count("active").alias("funded_transacting_users"))
     return [held, funded]
 
@@ -146,8 +147,8 @@ def report_finance(spark: SparkSession, source_dir: str, first_month: str = "202
     interchange = interchange_from_tables(t, "finance").groupBy(F.trunc("business_day", "month").alias("month")).agg(
         F.sum("revenue_usd").alias("interchange_usd"), F.sum("revenue_ars").alias("interchange_ars"),
         F.sum("total_usd").alias("interchange_total_usd"))
-    authorizations = authorization_records(t.card_feed_lines).groupBy(
-        F.trunc(F.to_date(F.regexp_extract("file_name", "_([0-9]{8})", 1), "yyyyMMdd"), "month").alias("month")).agg(
+    authorizations = authorization_records(t.card_feed_lines).where(business_date().isNotNull()).groupBy(
+        F.trunc(business_date(), "month").alias("month")).agg(
         F.count("*").alias("card_authorizations"))
     return assemble([*growth(t, cohort, uses), *users_by_group(uses, cohort, GROUPS),
                      volumes(hourly_volume(t.activities, t.app_users, rates, "ARG")), card_volumes(t), authorizations,

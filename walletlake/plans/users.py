@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from walletlake import config as cfg
 from walletlake.functions.money import as_double, reciprocal
-from walletlake.functions.timefn import date_literal, hour_of, month_of
+from walletlake.functions.timefn import date_literal, hour_of, month_of, time_of_parts
 from walletlake.operators.ledger import is_settled
-from walletlake.plans.quotes import latest_quotes, usd_prices
+from walletlake.plans.quotes import latest_quotes
 from walletlake.sources.tables import Tables
 
 
@@ -44,19 +44,35 @@ def user_month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 FLAG_COLUMNS = ["kyc", "rtu_tx", "ctu_tx", "active", "login", "balance", "over_25", "earn"]
 
 
-def month_flags(ledger: DataFrame, accounts: DataFrame, wallets: DataFrame,
-                quotes: DataFrame, over_threshold: float = 25.0) -> DataFrame:
+def monthly_balances(history: DataFrame, min_usd: int = 25) -> DataFrame:
+    """Mean daily balance in USD per user and month, and whether it reaches ``min_usd``.
+
+    A day's balance is the sum of all its snapshots.  Days without one don't count.
+    """
+    days = history.select("user_id", F.to_date(time_of_parts()).alias("day"), "usd_amount").where("day IS NOT NULL").groupBy(
+        "user_id", "day").agg(F.sum("usd_amount").alias("usd"))
+    months = days.groupBy(F.trunc("day", "month").alias("month"), "user_id").agg(
+        F.count("*").alias("days"), F.sum("usd").alias("usd"))
+    return months.select("month", "user_id", "days", (as_double("usd") / F.col("days")).alias("mean_usd"),
+                         (F.col("usd") >= F.col("days") * min_usd).alias("over_25"))
+
+
+def user_month_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's mean daily balance per month."""
+    return monthly_balances(Tables(spark, source_dir).read("balance_history"))
+
+
+def month_flags(ledger: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
     """Eight 0/1 flags per user and month since the user's first ledger month.
 
     ``kyc``: the user owns an ENABLED account.  ``rtu_tx``: a trade or card
     row that month; ``ctu_tx``: a deposit, withdrawal or transfer row;
     ``active``: either.  ``login``: any ledger row that month (the ledger
-    stands in for the login log).  ``balance``: a wallet with a positive
-    balance created by the end of the month; ``over_25``: the user's current
-    wallets are worth at least 25 USD; ``earn``: an interest payment that
-    month (the stand-in for a fund subscription).
+    stands in for the login log).  ``balance``: a balance snapshot of that month
+    (``balances``, see ``monthly_balances``); ``over_25``: its mean daily total is at
+    least 25 USD; ``earn``: an interest payment that month (the stand-in for a
+    fund subscription).
     """
-    spine = month_spine(ledger)
     tx = F.col("transaction_type")
     activity = (ledger.groupBy("user_id", month_of("createdat").alias("month")).agg(
         F.max(F.when(tx.isin(*cfg.TRADES_AND_CARD), 1).otherwise(0)).alias("rtu_tx"),
@@ -65,31 +81,16 @@ def month_flags(ledger: DataFrame, accounts: DataFrame, wallets: DataFrame,
         F.lit(1).alias("login")))
     kyc = (accounts.where(F.col("state") == "ENABLED")
            .select(F.col("owner_id").alias("user_id")).distinct().withColumn("kyc", F.lit(1)))
-    # One price for each asset, also for one that is quoted both ways.
-    prices = usd_prices(latest_quotes(quotes)).select(F.col("asset").alias("assettypeid"), F.col("usd_price").alias("px"))
-    holdings = (wallets.where(F.col("balance") > 0)
-                .join(prices, "assettypeid", "left")
-                .groupBy(F.col("userid").alias("user_id"))
-                .agg(month_of(F.min("createdat")).alias("funded_from"),
-                     F.sum(as_double("balance") * F.coalesce("px", F.lit(0.0))).alias("usd")))
-    flags = (spine.join(activity, ["user_id", "month"], "left")
-             .join(kyc, "user_id", "left")
-             .join(holdings, "user_id", "left"))
-    zero = F.lit(0)
-    rtu = F.coalesce("rtu_tx", zero)
-    ctu = F.coalesce("ctu_tx", zero)
-    return flags.select(
-        "user_id", "month",
-        F.coalesce("kyc", zero).alias("kyc"), rtu.alias("rtu_tx"), ctu.alias("ctu_tx"),
-        F.greatest(rtu, ctu).alias("active"), F.coalesce("login", zero).alias("login"),
-        F.when(F.col("funded_from") <= F.col("month"), 1).otherwise(0).alias("balance"),
-        F.when(F.col("usd") >= over_threshold, 1).otherwise(0).alias("over_25"),
-        F.coalesce("earn", zero).alias("earn"))
+    held = balances.select("user_id", "month", F.lit(1).alias("balance"), F.col("over_25").cast("int").alias("over_25"))
+    flags = (month_spine(ledger).join(activity, ["user_id", "month"], "left")
+             .join(kyc, "user_id", "left").join(held, ["user_id", "month"], "left")
+             .fillna(0, [c for c in FLAG_COLUMNS if c != "active"]))
+    return flags.withColumn("active", F.greatest("rtu_tx", "ctu_tx")).select("user_id", "month", *FLAG_COLUMNS)
 
 
 def user_month_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return month_flags(t.activities, t.user_accounts, t.wallets, t.price_quotes)
+    return month_flags(t.activities, t.user_accounts, user_month_balances(spark, source_dir))
 
 
 def month_categories(flags: DataFrame) -> DataFrame:
@@ -267,3 +268,11 @@ SELECT v.*, b.balance_usd, b.earn_balance_usd,
 FROM vol v JOIN bal b USING (user_id)
 WHERE b.balance_usd IS NOT NULL AND b.earn_balance_usd IS NOT NULL
 """
+
+USER_MONTH_BALANCES_SQL = """
+WITH d AS (SELECT user_id, TRY_CAST(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS day, sum(usd_amount) AS usd
+           FROM balance_history GROUP BY ALL)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, user_id, count(*) AS days, CAST(sum(usd) AS DOUBLE) / count(*) AS mean_usd,
+       sum(usd) >= 25 * count(*) AS over_25
+FROM d WHERE day IS NOT NULL GROUP BY ALL
+"""
