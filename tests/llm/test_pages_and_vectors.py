@@ -1,6 +1,7 @@
 """Page text and vector search on made-up rows."""
 
 import numpy as np
+import pytest
 
 from walletlake.llm.page_text import article_text, extract_page_text
 from walletlake.llm.top_k import top_k_search
@@ -78,3 +79,11 @@ def test_top_k_matches_brute_force(spark):
     few = vectors.where("vec_id < 3")
     assert top_k_search(few, few, 5).count() == 6
     assert top_k_search(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+@pytest.mark.parametrize("html,text", [
+    ("<article><p data-x=it's>Hello</p><p>World</p><p>it's the end</p><p>Last</p></article>", "Hello\n\nWorld\n\nit's the end\n\nLast"),
+    ('<p title="5" tall">Hello</p>', "Hello"), ("<p title = 'a > b'>Hello</p>", "Hello"), ('<p a="b>Hello</p><p>World', "Hello\n\nWorld"),
+    ('<p a==" x" b=\'"\' c>Hello</p>', "Hello")])
+def test_quotes_open_a_value_only_behind_an_equals_sign(html, text):
+    assert article_text(html) == text
