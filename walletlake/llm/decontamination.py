@@ -10,20 +10,23 @@ the original text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walletlake.llm.batches import per_task, raw_texts
+from walletlake.session import new_run_folder
 
 WINDOW = 10
-# Benchmark text in one automaton.  A larger benchmark is scanned for block by block.
-BLOCK_BYTES = 32 << 20
+# Benchmark text in one automaton, which takes some hundred times as much memory.  A larger
+# benchmark is scanned for block by block.
+BLOCK_BYTES = 2 << 20
+LETTERS = 64
 
 # Keeps digits, lower-case letters and every byte of non-ASCII letters; the rest parts words.
 WORD_BYTES = bytes(b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
@@ -40,25 +43,50 @@ def spaced(raw: bytes) -> bytes:
     return raw.lower().translate(WORD_BYTES)
 
 
-def sentence(words: list[bytes]) -> str:
-    """Words between single spaces, one character for each byte."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+class Patterns:
+    """An automaton that takes each word for one of few letters.
 
+    A pattern then needs one node for each word, and no node has many branches.  Other
+    words may look the same, so what is found is compared with the item's own words.
+    """
 
-@lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str, bytes], ...], window: int) -> ahocorasick.Automaton:
-    """Patterns with their length in words and the ids of the items that hold them."""
-    patterns: dict[str, tuple[int, set[str]]] = {}
-    for item_id, raw in items:
-        words = spaced(raw).split()
-        for start in range(max(1, len(words) - window + 1)) if words else ():
-            part = words[start:start + window]
-            patterns.setdefault(sentence(part), (len(part), set()))[1].add(item_id)
-    found = ahocorasick.Automaton()
-    for pattern, (length, ids) in patterns.items():
-        found.add_word(pattern, (len(pattern), length, ids))
-    found.make_automaton()
-    return found
+    def __init__(self, items: tuple[tuple[str, bytes], ...], window: int):
+        self.window = window
+        self.letters: dict[bytes, str] = {}
+        self.items = [spaced(raw).split() for _, raw in items]
+        self.found = ahocorasick.Automaton()
+        for number, ((item_id, _), words) in enumerate(zip(items, self.items)):
+            text = "".join([self.letters.setdefault(word, chr(1 + len(self.letters) % LETTERS)) for word in words])
+            for start in range(max(1, len(words) - window + 1)) if words else ():
+                key, pattern = text[start:start + window], words[start:start + window]
+                alike = dict(self.found.get(key, ()))
+                place = next((p for p in alike if self.words_at(p, len(key)) == pattern), (number, start))
+                if item_id not in alike.get(place, ()):
+                    self.found.add_word(key, tuple((alike | {place: (*alike.get(place, ()), item_id)}).items()))
+        self.found.make_automaton()
+
+    def words_at(self, place: tuple[int, int], length: int) -> list[bytes]:
+        item, start = place
+        return self.items[item][start:start + length]
+
+    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+        """First and end word of every occurrence of a pattern, and the ids of the items that hold it."""
+        if not words or not len(self.found):
+            return
+        get = self.letters.get
+        text = "".join([get(word, "\0") for word in words])
+        for last, alike in self.found.iter(text):
+            for (item, start), ids in alike:
+                length = min(self.window, len(self.items[item]))
+                first = last + 1 - length
+                if words[first:last + 1] == self.items[item][start:start + length]:
+                    yield first, last + 1, ids
+
+
+@lru_cache(maxsize=1)
+def automaton(items: tuple[tuple[str, bytes], ...], window: int) -> Patterns:
+    """One automaton per Python worker, kept from task to task."""
+    return Patterns(items, window)
 
 
 def merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -71,18 +99,13 @@ def merge(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def scan(raw: bytes, patterns: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[str]]:
+def scan(raw: bytes, patterns: Patterns) -> tuple[int, list[tuple[int, int]], set[str]]:
     """Number of words, word ranges inside any pattern, and the items found."""
     words = spaced(raw).split()
-    ranges, items, starts = [], set(), None
-    if words and len(patterns):
-        for last, (size, length, ids) in patterns.iter(sentence(words)):
-            if starts is None:  # place of the space before each word
-                lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-                starts = np.cumsum(lengths) - lengths
-            first = int(np.searchsorted(starts, last - size + 1))
-            ranges.append((first, first + length))
-            items |= ids
+    ranges, items = [], set()
+    for first, end, ids in patterns.hits(words):
+        ranges.append((first, end))
+        items.update(ids)
     return len(words), merge(ranges), items
 
 
@@ -140,4 +163,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
             return step
 
         out = out.mapInArrow(per_task(prepare), out.schema)
+        if block < blocks - 1:  # stored, so that no task holds two automata at once
+            folder = new_run_folder(docs.sparkSession, "benchmark-text")
+            out.write.parquet(folder)
+            out = docs.sparkSession.read.schema(out.schema).parquet(folder)
     return out
