@@ -43,6 +43,7 @@ WORD = np.uint64(32)
 LANES = 4096
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 22
+ENCODER_CHUNKS = 1_000_000  # encoding is nearly all of the work, so more is remembered than elsewhere
 
 SEGMENTS = "part long, segment long, n_tokens long, doc_ids binary, doc_tokens binary, payload binary"
 DOCUMENTS = "part long, segment long, doc_id long, place long, ids binary"
@@ -147,7 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     end = struct.pack("<I", end_id)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = chunk_encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, part, number = chunk_encoder(tokenizer, ENCODER_CHUNKS).encode, TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         waiting: list[bytes] = []
         size = 0

@@ -109,6 +109,6 @@ class ChunkEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def chunk_encoder(path: str, max_chunks: int = 250_000) -> ChunkEncoder:
     """One encoder per Python worker and file, kept from task to task."""
-    return ChunkEncoder(path)
+    return ChunkEncoder(path, max_chunks)
