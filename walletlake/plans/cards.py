@@ -286,7 +286,8 @@ def export_feeds_csv(lines: DataFrame, target: str) -> DataFrame:
         records.select(F.lit(feed).alias("feed"), business_date().alias("file_date"), *EXPORT_COLUMNS)
         .withColumn("amount", F.col("amount").cast("decimal(38,4)")) for feed, records in feeds.items()]
     rows = settled.unionByName(authorized)
-    sink_csv(rows, target, ["feed", "file_date"])
+    # One task writes a day, so it gets one file instead of one from every task.
+    sink_csv(rows.repartition("feed", "file_date"), target, ["feed", "file_date"])
     # The folders' columns come last in the files' schema.
     columns = [*EXPORT_COLUMNS, "feed", "file_date"]
     return read_csv_export(lines.sparkSession, target, rows.select(columns).schema).select(rows.columns)
