@@ -74,3 +74,11 @@ TIER_THRESHOLDS = (
 # fiat spent, sales pay out 99.5 % of the proceeds.
 SPREAD_BUY_FACTOR = 0.99
 SPREAD_SELL_FACTOR = 0.995
+
+# Commission on customers' trades, as a share of their USD value.
+PURCHASE_COMMISSION = 0.01
+SALE_COMMISSION = 0.005
+
+# Smallest step in which the exchange executes orders, in units of the asset.
+LOT_STEPS = {"BTC": "0.00001", "ETH": "0.0001", "UNI": "0.01", "AXS": "0.01", "SOL": "0.01", "ADA": "0.1",
+             "SLP": "1", "MANA": "1", "SAND": "1"}

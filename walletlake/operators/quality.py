@@ -73,3 +73,20 @@ def load_audit(batch: DataFrame, feed: str, loaded_at) -> DataFrame:
     """(feed, rows, loaded_at) for one loaded batch."""
     return batch.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(feed).alias("feed"), "rows", F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+
+
+def source_freshness(sources: dict[str, tuple[DataFrame, str]], warn_hours: int, error_hours: int | None = None) -> DataFrame:
+    """(source, latest, lag_hours, status) for each table, by the latest value of its time column.
+
+    The lag is counted from the newest source, so a late run over complete data passes.  An empty
+    source has no lag and counts as the worst status asked for: ``error`` with ``error_hours``, else ``warn``.
+    """
+    latest = None
+    for name, (df, column) in sources.items():
+        row = df.agg(F.max(column).cast("timestamp_ntz").alias("latest")).select(F.lit(name).alias("source"), "latest")
+        latest = row if latest is None else latest.unionByName(row)
+    newest = latest.agg(F.max("latest")).scalar()
+    lag = F.timestamp_diff("HOUR", F.col("latest"), newest)
+    too_old = F.lit(False) if error_hours is None else F.col("lag_hours").isNull() | (F.col("lag_hours") > error_hours)
+    return latest.withColumn("lag_hours", lag).withColumn(
+        "status", F.when(too_old, "error").when(F.col("lag_hours").isNull() | (F.col("lag_hours") > warn_hours), "warn").otherwise("pass"))
