@@ -136,31 +136,32 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SC
         out[np.arange(out.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
         return batch.column("vec_id").to_numpy(), out
 
+    n_blocks = max(1, -(-n // BLOCK_ROWS))
+
     def index(batches):
+        """One block of all rows of the task, numbered like the task."""
         from pyspark import TaskContext
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                ids, values = matrix(batch.slice(start, BLOCK_ROWS))
-                order = np.argsort(ids, kind="stable")
-                yield pa.RecordBatch.from_pylist([{
-                    "block": number, "low": low, "bits": bits, "ids": ids[order].astype("<i8").tobytes(),
-                    "slices": slice_rows(values[order], low, bits).tobytes()}],
-                    pa.schema([("block", pa.int64()), ("low", pa.int64()), ("bits", pa.int32()),
-                               ("ids", pa.binary()), ("slices", pa.binary())]))
-                number += 1
+        parts = [matrix(batch) for batch in batches if batch.num_rows]
+        if parts:
+            ids = np.concatenate([ids for ids, _ in parts])
+            values = np.concatenate([values for _, values in parts])
+            order = np.argsort(ids, kind="stable")
+            yield pa.RecordBatch.from_pylist([{
+                "block": TaskContext.get().partitionId(), "low": low, "bits": bits, "ids": ids[order].astype("<i8").tobytes(),
+                "slices": slice_rows(values[order], low, bits).tobytes()}],
+                pa.schema([("block", pa.int64()), ("low", pa.int64()), ("bits", pa.int32()),
+                           ("ids", pa.binary()), ("slices", pa.binary())]))
 
     folder = new_run_folder(spark, "bit-sliced-index")
-    rows.repartition(max(1, -(-n // BLOCK_ROWS))).mapInArrow(index, BLOCK).write.parquet(folder)
+    rows.repartition(n_blocks).mapInArrow(index, BLOCK).write.parquet(folder)
     blocks = spark.read.schema(BLOCK).parquet(folder)
 
     # Queries travel in small groups, one copy for each index block.
-    numbers = [row.block for row in blocks.select("block").collect()]  # one number per block
     asked = quantised(queries, scale).dropDuplicates(["vec_id"])
     n_groups = 1 + asked.count() // QUERY_ROWS
     groups = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    pairs = groups.select("queries", F.explode(F.array(*map(F.lit, numbers)) if numbers else F.array().cast("array<long>")).alias("block"))
+    pairs = groups.select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
 
     def search():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,7 +181,7 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int, scale: int = SC
         return step
 
     # A search costs far more than its few bytes suggest, so the number of tasks follows the blocks.
-    hits = pairs.repartition(4 * len(numbers) + 1, "block").join(blocks, "block").select("queries", "low", "bits", "ids", "slices").mapInArrow(per_task(search), HIT)
+    hits = pairs.repartition(4 * n_blocks + 1, "block").join(blocks, "block").select("queries", "low", "bits", "ids", "slices").mapInArrow(per_task(search), HIT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
